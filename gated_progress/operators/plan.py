@@ -23,6 +23,8 @@ def _first_per_key(df: DataFrame, tie_columns: list[str]) -> DataFrame:
     in one task as raw rows.
     """
     rank = [F.col("ordering"), F.col("title").isNull(), F.col("title")]
+    # Descriptions can be thousands of characters: they never rank, and they are
+    # only carried through the shuffle when the caller asks for them.
     for name in tie_columns:
         rank += [F.col(name).isNull(), F.col(name)]
     payload = [c for c in df.columns if c not in ("owner_id", "id")]
@@ -30,18 +32,19 @@ def _first_per_key(df: DataFrame, tie_columns: list[str]) -> DataFrame:
     return df.groupBy("owner_id", "id").agg(best).select("owner_id", "id", *[F.col(f"best.{c}").alias(c) for c in payload])
 
 
-def first_stages(stages: DataFrame) -> DataFrame:
-    return _first_per_key(stages.select("owner_id", "id", "title", "description", "ordering"), ["description"])
+def first_stages(stages: DataFrame, with_description: bool = True) -> DataFrame:
+    cols = ["owner_id", "id", "title", "ordering"] + (["description"] if with_description else [])
+    return _first_per_key(stages.select(*cols), [])
 
 
-def first_repositories(repositories: DataFrame) -> DataFrame:
-    cols = ["owner_id", "id", "stage_id", "title", "description", "ordering"]
-    return _first_per_key(repositories.select(*cols), ["stage_id", "description"])
+def first_repositories(repositories: DataFrame, with_description: bool = True) -> DataFrame:
+    cols = ["owner_id", "id", "stage_id", "title", "ordering"] + (["description"] if with_description else [])
+    return _first_per_key(repositories.select(*cols), ["stage_id"])
 
 
-def first_tasks(tasks: DataFrame) -> DataFrame:
-    cols = ["owner_id", "id", "repository_id", "title", "description", "ordering"]
-    return _first_per_key(tasks.select(*cols), ["repository_id", "description"])
+def first_tasks(tasks: DataFrame, with_description: bool = True) -> DataFrame:
+    cols = ["owner_id", "id", "repository_id", "title", "ordering"] + (["description"] if with_description else [])
+    return _first_per_key(tasks.select(*cols), ["repository_id"])
 
 
 def task_completion(tasks: DataFrame, progress: DataFrame) -> DataFrame:
@@ -64,27 +67,30 @@ def task_status(stages: DataFrame, repositories: DataFrame, tasks: DataFrame, pr
     repo_order, task_id, task_title, task_order, completed, link (plus the three
     descriptions when ``with_descriptions``).
     """
-    st = first_stages(stages).select(
+    def description() -> F.Column:
+        return F.col("description") if with_descriptions else F.lit(None).cast("string")
+
+    st = first_stages(stages, with_descriptions).select(
         "owner_id",
         F.col("id").alias("stage_id"),
         F.col("title").alias("stage_title"),
-        F.col("description").alias("stage_description"),
+        description().alias("stage_description"),
         F.col("ordering").alias("stage_order"),
     )
-    rp = first_repositories(repositories).select(
+    rp = first_repositories(repositories, with_descriptions).select(
         "owner_id",
         F.col("id").alias("repo_id"),
         "stage_id",
         F.col("title").alias("repo_title"),
-        F.col("description").alias("repo_description"),
+        description().alias("repo_description"),
         F.col("ordering").alias("repo_order"),
     )
-    tk = first_tasks(tasks).select(
+    tk = first_tasks(tasks, with_descriptions).select(
         "owner_id",
         F.col("id").alias("task_id"),
         F.col("repository_id").alias("repo_id"),
         F.col("title").alias("task_title"),
-        F.col("description").alias("task_description"),
+        description().alias("task_description"),
         F.col("ordering").alias("task_order"),
     )
     prog = progress.select("owner_id", "task_id", F.col("completed").alias("_done"), "link")

@@ -21,14 +21,14 @@ def _first(table: str, tie_columns: list[str]) -> str:
     ties = "".join(f", {c} IS NULL, {c}" for c in tie_columns)
     return (
         f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, id "
-        f"ORDER BY ordering, title IS NULL, title{ties}) AS rn FROM {table}) WHERE rn = 1"
+        f"ORDER BY ordering, title IS NULL, title{ties}, description NULLS FIRST) AS rn FROM {table}) WHERE rn = 1"
     )
 
 
 PLAN_CTES = f"""
-st AS ({_first('plan_stages', ['description'])}),
-rp AS ({_first('plan_repositories', ['stage_id', 'description'])}),
-tk AS ({_first('plan_tasks', ['repository_id', 'description'])}),
+st AS ({_first('plan_stages', [])}),
+rp AS ({_first('plan_repositories', ['stage_id'])}),
+tk AS ({_first('plan_tasks', ['repository_id'])}),
 status AS (
   SELECT t.owner_id, s.id AS stage_id, s.title AS stage_title, s.ordering AS stage_order,
          r.id AS repo_id, r.title AS repo_title, r.ordering AS repo_order,

@@ -48,7 +48,7 @@ def first_rows(df: pd.DataFrame, tie_columns: list[str]) -> pd.DataFrame:
 
 def replay(log: pd.DataFrame, tasks: pd.DataFrame, progress: pd.DataFrame, cutoff=None):
     """Returns (verdicts {(owner, seq): verdict}, final progress {(owner, task): (completed, ts, link)})."""
-    tasks = first_rows(tasks, ["repository_id", "description"])
+    tasks = first_rows(tasks, ["repository_id"])
     task_info = {(r.owner_id, r.id): (r.repository_id, r.ordering) for r in tasks.itertuples()}
     by_repo: dict = {}
     for (owner, tid), (repo, order) in task_info.items():
