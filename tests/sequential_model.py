@@ -79,3 +79,53 @@ def replay(log: pd.DataFrame, tasks: pd.DataFrame, progress: pd.DataFrame, cutof
             state[(r.owner_id, r.task_id)] = (True, r.ts, link) if completed else (False, None, None)
         verdicts[(r.owner_id, r.seq)] = verdict
     return verdicts, state
+
+
+def _all_done(done: dict, owner, task_ids) -> bool:
+    return all(done.get((owner, t), False) for t in task_ids)
+
+
+def replay_events(log: pd.DataFrame, tasks: pd.DataFrame, progress: pd.DataFrame, stages: pd.DataFrame, repos: pd.DataFrame):
+    """Per-task reopen counts and per-repository completion times, by replaying one command at a time.
+
+    Returns (churn {(owner, task): (reopens, recompletions)} for reopened tasks,
+    completions {(owner, repo): (completed_ts, first_ts)} for counted repositories).
+    """
+    tasks = first_rows(tasks, ["repository_id"])
+    repos_kept = first_rows(repos, ["stage_id"])
+    stage_keys = set(zip(stages["owner_id"], stages["id"]))
+    counted = {(r.owner_id, r.id) for r in repos_kept.itertuples() if (r.owner_id, r.stage_id) in stage_keys}
+    task_info = {(r.owner_id, r.id): (r.repository_id, r.ordering) for r in tasks.itertuples()}
+    members: dict = {}
+    for (owner, tid), (repo, _) in task_info.items():
+        members.setdefault((owner, repo), []).append(tid)
+    done = {(r.owner_id, r.task_id): bool(r.completed) for r in progress.itertuples()}
+    ever = {k for k, v in done.items() if v}
+    churn: dict = {}
+    first_ts: dict = {}
+    completed_ts: dict = {}
+    verdicts, _ = replay(log, tasks, progress)
+    log = log.drop_duplicates(["owner_id", "seq"]).sort_values(["owner_id", "seq"])
+    for r in log.itertuples():
+        if verdicts.get((r.owner_id, r.seq)) != "accepted":
+            continue
+        completed, _link = parse_body(r.body)
+        key = (r.owner_id, r.task_id)
+        repo_key = (r.owner_id, task_info[key][0])
+        before = _all_done(done, r.owner_id, members[repo_key])
+        was = done.get(key, False)
+        reopens, recompletions = churn.get(key, (0, 0))
+        if not completed and was:
+            reopens += 1
+        if completed and not was and key in ever:
+            recompletions += 1
+        churn[key] = (reopens, recompletions)
+        done[key] = completed
+        if completed:
+            ever.add(key)
+        first_ts.setdefault(repo_key, r.ts)
+        if not before and _all_done(done, r.owner_id, members[repo_key]):
+            completed_ts[repo_key] = r.ts
+    churn = {k: v for k, v in churn.items() if v[0] > 0}
+    completions = {k: (v, first_ts[k]) for k, v in completed_ts.items() if k in counted}
+    return churn, completions

@@ -133,3 +133,29 @@ def test_apply_writes_snapshots(spark, scratch):
     assert [r.verdict for r in verdicts.collect()] == ["accepted"]
     assert spark.read.parquet(f"{out}/task_progress.parquet").filter(F.col("completed")).count() == 1
     assert spark.read.parquet(f"{out}/quarantine.parquet").count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_churn_and_repo_completion_equal_sequential_model(spark, folder):
+    location = data_dir(folder)
+
+    def read(name):
+        return pq.read_table(f"{location}/{name}.parquet").to_pandas()
+
+    churn, completions = model.replay_events(read("command_log"), read("plan_tasks"), read("task_progress"), read("plan_stages"), read("plan_repositories"))
+    got_churn = {(r.owner_id, r.task_id): (r.reopens, r.recompletions) for r in commands.reopen_churn(spark, location).collect()}
+    assert got_churn == churn
+    got_times = {(r.owner_id, r.repo_id): (r.completed_ts, r.first_ts) for r in commands.repo_completion_times(spark, location).collect()}
+    assert {k: tuple(v) for k, v in got_times.items()} == {k: (a.to_pydatetime(), b.to_pydatetime()) for k, (a, b) in completions.items()}
+
+
+def test_progress_as_of_time_equals_sequential_model(spark):
+    location = data_dir("odd")
+
+    def read(name):
+        return pq.read_table(f"{location}/{name}.parquet").to_pandas()
+
+    cutoff = "2026-06-15 12:00:00"
+    _, state = model.replay(read("command_log"), read("plan_tasks"), read("task_progress"), cutoff=cutoff)
+    got = {(r.owner_id, r.task_id): (r.completed, r.link) for r in commands.progress_as_of_time(spark, location, cutoff=cutoff).collect()}
+    assert got == {k: (v[0], v[2] if isinstance(v[2], str) else None) for k, v in state.items()}
