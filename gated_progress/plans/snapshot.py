@@ -213,9 +213,11 @@ def approx_progress_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def sampled_owner_audit(spark: SparkSession, location: str, seed: int = 20260101) -> DataFrame:
     """About one owner in a hundred, reproducibly by owner_id and seed, with plan and progress counts."""
     t = Tables(spark, location)
+    # The keep decision depends on owner_id alone, so it filters every table
+    # before aggregating: only the sampled owners' rows are shuffled.
     kept = reports.sampled_owners(t.plan_owners.select("owner_id"), seed)
-    tasks = t.plan_tasks.groupBy("owner_id").agg(F.count(F.lit(1)).alias("task_rows"))
-    prog = t.task_progress.groupBy("owner_id").agg(
+    tasks = reports.sampled_owners(t.plan_tasks, seed).groupBy("owner_id").agg(F.count(F.lit(1)).alias("task_rows"))
+    prog = reports.sampled_owners(t.task_progress, seed).groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("progress_rows"), F.count_if("completed").alias("completed_rows")
     )
     return (

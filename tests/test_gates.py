@@ -88,3 +88,16 @@ def test_links_group_by_title_and_keep_space_only(spark, scratch):
     loc = write_tables(spark, scratch, plan_owners=[(1,)], plan_stages=stages, plan_repositories=repos, plan_tasks=tasks, task_progress=progress)
     got = rows(snapshot.links_by_stage(spark, loc), ["stage_title", "group_pos", "entry_pos", "task_title", "link"])
     assert got == [("Same", 1, 1, "t2", " "), ("Same", 1, 2, "t3", "https://x.example")]
+
+
+def test_sample_is_stable_and_about_one_in_a_hundred(spark):
+    from pyspark.sql import functions as F
+
+    from gated_progress.operators.reports import sampled_owners
+
+    owners = spark.range(0, 200000).select(F.col("id").alias("owner_id"))
+    first = sampled_owners(owners, 7)
+    n = first.count()
+    assert 1700 < n < 2300
+    grown = sampled_owners(spark.range(0, 400000).select(F.col("id").alias("owner_id")), 7).filter("owner_id < 200000")
+    assert rows(grown) == rows(first)
