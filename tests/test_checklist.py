@@ -11,6 +11,7 @@ GROUPS = [(1, "One", ["Alpha", "Beta"]), (2, "Two", ["Beta", "Gamma"])]
 
 
 def test_status_reads_only_json_true(spark, scratch):
+    # Made up for the test: a string "true", an unreadable state, a null state and an array.
     states = [(1, '{"Alpha": true, "Beta": "true", "Old item": true}'), (2, "{bad"), (3, None), (4, '["Alpha"]')]
     loc = write_tables(spark, scratch, plan_owners=[(1,), (2,), (3,), (4,), (5,)], side_checklist=GROUPS, checklist_states=states)
     got = checklist.checklist_status(spark, loc)
@@ -21,6 +22,7 @@ def test_status_reads_only_json_true(spark, scratch):
 
 
 def test_toggles_last_wins_and_false_is_kept(spark, scratch):
+    # Made up for the test: a non-boolean value, an unreadable state and a repeated toggle.
     states = [(1, '{"Alpha": true, "Beta": true, "Keep": false, "Drop": 3}'), (2, "undefined")]
     toggles = [(1, 5, "Alpha", False), (1, 3, "Alpha", True), (1, 5, "Alpha", False), (2, 1, "beta ", True), (3, 1, "Gamma", True)]
     loc = write_tables(spark, scratch, checklist_states=states, checklist_toggles=toggles)

@@ -67,6 +67,7 @@ def test_reopen_does_not_cascade_and_blocks_again(spark, scratch):
 
 
 def test_static_verdicts_and_blank_links(spark, scratch):
+    # Made up for the test: blank links, wrong-case ids, a string boolean, a cut-off body and a null body.
     log = _log(
         [
             (1, 1, "r1", "r1-1", {"completed": True, "link": ""}),
@@ -95,6 +96,7 @@ def test_dry_run_judges_each_command_alone(spark, scratch):
 
 
 def test_parse_keeps_links_exactly_and_types_bodies(spark, scratch):
+    # Made up for the test: an extra field, a numeric "boolean" and a redelivered copy.
     log = _log([(1, 1, "r1", "r1-1", '{"link": " x ", "completed": true, "extra": 1}'), (1, 2, "r1", "r1-1", '{"completed": 1}'), (1, 2, "r1", "r1-1", '{"completed": 1}')])
     write_tables(spark, scratch, command_log=log)
     parsed = commands.parse_command_log(spark, scratch, quarantine=f"{scratch}/q").orderBy("seq").collect()
@@ -127,7 +129,7 @@ def test_apply_writes_snapshots(spark, scratch):
     ok = {"completed": True, "link": "x"}
     stages, repos, tasks, progress = one_repo_plan(1, [None, None, None])
     write_tables(spark, scratch, plan_owners=[(1,)], plan_stages=stages, plan_repositories=repos, plan_tasks=tasks, task_progress=progress,
-                 command_log=_log([(1, 1, "r1", "r1-1", ok), (1, 2, "r1", "r1-1", "{bad")]))
+                 command_log=_log([(1, 1, "r1", "r1-1", ok), (1, 2, "r1", "r1-1", "{bad")]))  # second body is made-up broken JSON
     out = f"{scratch}/out"
     verdicts = commands.apply_command_log(spark, scratch, output=out)
     assert [r.verdict for r in verdicts.collect()] == ["accepted"]
