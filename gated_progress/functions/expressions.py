@@ -72,10 +72,3 @@ def count_label(done: Column | str, total: Column | str) -> Column:
     done = F.col(done) if isinstance(done, str) else done
     total = F.col(total) if isinstance(total, str) else total
     return F.concat_ws("/", done.cast("string"), total.cast("string"))
-
-
-def hierarchy_key(ordering: Column | str, ident: Column | str) -> Column:
-    """Sort key of a sibling: ordering, then id in binary order."""
-    ordering = F.col(ordering) if isinstance(ordering, str) else ordering
-    ident = F.col(ident) if isinstance(ident, str) else ident
-    return F.struct(ordering.alias("ordering"), ident.alias("id"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,23 +57,3 @@ def work_location(spark: SparkSession, job: str) -> str:
     Each call returns a new path, so a job never overwrites what it reads.
     """
     return f"{_checkpoint_root(spark)}/gated_progress/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure Dataset.checkpoint() has a folder; returns it."""
-    root = _checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(f"{root}/gated_progress/rdd")
-    except Exception:
-        pass
-    return root
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python code can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
