@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,14 +17,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "gated_progress") -> SparkSession:
-    """A session for local runs and tests; clusters pass their own settings."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "gated_progress", checkpoints: str | None = None
+) -> SparkSession:
+    """A session for local runs and tests; clusters pass their own settings.
+
+    ``checkpoints`` is the folder for intermediate tables and default outputs.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -33,22 +39,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach, from spark.checkpoint.dir or the context's own setting."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if root:
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
-        # Only a single-machine session may fall back to a local folder.
-        root = tempfile.mkdtemp(prefix="gated-progress-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return root.rstrip("/")
 
 
 def work_location(spark: SparkSession, job: str) -> str:
@@ -56,4 +52,4 @@ def work_location(spark: SparkSession, job: str) -> str:
 
     Each call returns a new path, so a job never overwrites what it reads.
     """
-    return f"{_checkpoint_root(spark)}/gated_progress/{job}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/gated_progress/{job}/{uuid.uuid4().hex}"

@@ -18,10 +18,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app="gated_progress_tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gp-tests-"))
-    yield session
+    yield build_session("local[8]", 8, "gated_progress_tests", checkpoints=tempfile.mkdtemp(prefix="gp-tests-"))
 
 
 @pytest.fixture
