@@ -125,8 +125,13 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without their failing lines."""
-    return replace_text(judge(docs).where("kept"), "document", docs.columns, F.col("clean_text"))
+    """The documents that pass, without their failing lines.
+
+    The row number keeps Catalyst from pushing the filter below the columns it
+    needs, which would work them out once more for every use.
+    """
+    judged = judge(docs).withColumn("row", F.monotonically_increasing_id())
+    return replace_text(judged.where(F.col("kept") & (F.col("row") >= 0)), "document", docs.columns, F.col("clean_text"))
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
