@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -31,7 +31,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """doc (id; -1 if null) and version (hash of the text) tell documents apart; equal rows are one document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1).cast("bigint"))
-    return docs.select(F.struct(*docs.columns).alias("document"), doc.alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"))
+    return docs.select(F.struct(*docs.columns).alias("document"), doc.alias("doc"), F.xxhash64(text).alias("version"))
+
+
+def _text() -> Column:
+    """The text inside ``document``, which is not carried a second time."""
+    return F.coalesce(F.col("document.text").cast("string"), F.lit(""))
 
 
 def line_runs(text: str, min_words: int) -> tuple[list[int], list[int | None]]:
@@ -62,7 +67,8 @@ def _lines(keyed: DataFrame, min_words: int) -> DataFrame:
                 if ids:
                     yield pa.RecordBatch.from_arrays(arrays, ["doc", "version", "at", "line", "need"])
 
-    return keyed.select("doc", "version", "text").mapInArrow(of_batches, "doc bigint, version bigint, at bigint, line bigint, need int")
+    source = keyed.select("doc", "version", _text().alias("text"))
+    return stored(source.mapInArrow(of_batches, "doc bigint, version bigint, at bigint, line bigint, need int"))
 
 
 def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,11 +139,11 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     cut = cut.asNondeterministic()  # a later filter on its result then doesn't call it twice
     joined = keyed.join(runs, (F.col("doc") == F.col("doc_")) & (F.col("version") == F.col("version_")), "left")
-    changed = joined.where(F.col("runs").isNotNull()).select("document", "text", cut("text", "runs").alias("clean_text"))
-    same = joined.where(F.col("runs").isNull()).select("document", "text", F.col("document.text").cast("string").alias("clean_text"))
+    changed = joined.where(F.col("runs").isNotNull()).select("document", cut(_text(), "runs").alias("clean_text"))
+    same = joined.where(F.col("runs").isNull()).select("document", F.col("document.text").cast("string").alias("clean_text"))
     both = changed.unionByName(same)
     left = F.when(F.coalesce("clean_text", F.lit("")) == "", 0).otherwise(F.size(F.split("clean_text", "\n")))
-    removed = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")) - left)
+    removed = F.when(_text() == "", 0).otherwise(F.size(F.split(_text(), "\n")) - left)
     return both.select("document", "clean_text", removed.alias("n_removed"))
 
 
