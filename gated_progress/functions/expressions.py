@@ -55,6 +55,26 @@ def strip_blanks(text: Column | str) -> Column:
     return F.regexp_replace(text, _EDGE_BLANKS_PATTERN, "")
 
 
+def whole_json(text: Column | str) -> Column:
+    """The VARIANT of a JSON text, or null if it is invalid or more text follows the value.
+
+    Parsers stop after the first value. As the first of two array elements, a
+    value with anything behind it either breaks the array or moves the second.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    alone = (F.try_variant_get(array, "$[1]", "string") == "~end~") & F.variant_get(array, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(array, "$[0]", "variant"))
+
+
+def elapsed_seconds(later: Column | str, earlier: Column | str) -> Column:
+    """Whole seconds between two times without a zone, rounded down, whatever the session's zone."""
+    later, earlier = (F.col(c) if isinstance(c, str) else c for c in (later, earlier))
+    span = later - earlier
+    parts = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    seconds = [F.extract(F.lit(unit), span).cast("decimal(28,6)") * size for unit, size in parts.items()]
+    return F.floor(seconds[0] + seconds[1] + seconds[2] + seconds[3]).cast("bigint")
+
+
 def clamp_percent(value: Column | str) -> Column:
     """Null or NaN becomes 0, then the value is limited to 0..100."""
     value = F.col(value) if isinstance(value, str) else value

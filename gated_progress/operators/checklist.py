@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gated_progress.functions.expressions import whole_json
 
 def parse_state(state_json: Column) -> Column:
     """MAP<STRING, BOOLEAN> of the boolean entries of a saved state; empty when unreadable."""
-    raw = F.from_json(state_json, "map<string, variant>")
+    raw = F.from_json(F.when(whole_json(state_json).isNotNull(), state_json), "map<string, variant>")
     booleans = F.map_filter(raw, lambda k, v: F.schema_of_variant(v) == "BOOLEAN")
     typed = F.transform_values(booleans, lambda k, v: F.variant_get(v, "$", "boolean"))
     return F.coalesce(typed, F.create_map().cast("map<string, boolean>"))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from gated_progress.functions.expressions import link_present
+from gated_progress.functions.expressions import link_present, whole_json
 from gated_progress.operators import replay_fold
 from gated_progress.operators.replay_fold import REPLAY_SCHEMA, fold_partitions
 
@@ -48,7 +48,7 @@ def parse_commands(log: DataFrame) -> DataFrame:
     extra fields do not matter. Invalid rows keep their raw ``body`` and get
     null ``completed`` and ``link``; ``valid`` tells them apart.
     """
-    parsed = log.withColumn("_v", F.try_parse_json("body"))
+    parsed = log.withColumn("_v", whole_json("body"))
     done = F.variant_get("_v", "$.completed", "variant")
     link = F.variant_get("_v", "$.link", "variant")
     valid = (F.schema_of_variant(done) == "BOOLEAN") & (
@@ -149,7 +149,7 @@ def replay(commands: DataFrame, tasks_with_completion: DataFrame) -> DataFrame:
         "owner_id",
         F.col("repository_id").alias("repo_key"),
         F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(0).cast("bigint").alias("seq"),  # a null would turn the column into floats in Python
         F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("string").alias("repo_id"),
         F.col("id").alias("task_id"),

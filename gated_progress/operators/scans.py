@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SALTS = 64
+
 
 def seq_chunks(log: DataFrame, rows_per_chunk: int) -> DataFrame:
     """Adds ``chunk``: a contiguous slice of the owner's seq range of about ``rows_per_chunk`` rows."""
@@ -19,10 +21,13 @@ def seq_chunks(log: DataFrame, rows_per_chunk: int) -> DataFrame:
     )
     pieces = F.ceil(F.col("_n") / F.lit(int(rows_per_chunk)))
     width = F.floor((F.col("_hi") - F.col("_lo")) / pieces) + F.lit(1)
+    # Each owner's figures are copied over several salts, so that a huge owner's rows meet them in many tasks.
+    copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        log.join(stats, "owner_id")
+        log.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
+        .join(copies, ["owner_id", "_salt"])
         .withColumn("chunk", F.floor((F.col("seq") - F.col("_lo")) / width).cast("bigint"))
-        .drop("_lo", "_hi", "_n")
+        .drop("_lo", "_hi", "_n", "_salt")
     )
 
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gated_progress.functions.expressions import link_present, strip_blanks
+from gated_progress.functions.expressions import elapsed_seconds, link_present, strip_blanks
 from gated_progress.operators import commands as C
 from gated_progress.operators import gates, plan
 from gated_progress.operators.scans import running_max_before
@@ -173,9 +173,8 @@ def repo_completion_times(spark: SparkSession, location: str) -> DataFrame:
         plan.first_stages(t.plan_stages).select("owner_id", F.col("id").alias("stage_id")), ["owner_id", "stage_id"], "left_semi"
     )
     done = per_repo.filter(F.col("completed_ts").isNotNull()).join(counted.select("owner_id", "repo_id"), ["owner_id", "repo_id"], "left_semi")
-    micros = F.unix_micros(F.col("completed_ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp"))
     return done.select(
-        "owner_id", "repo_id", "completed_ts", "first_ts", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("seconds")
+        "owner_id", "repo_id", "completed_ts", "first_ts", elapsed_seconds("completed_ts", "first_ts").alias("seconds")
     )
 
 
@@ -219,8 +218,7 @@ def late_command_report(spark: SparkSession, location: str, hours: int = 1, rows
     log = C.dedupe_commands(read_table(spark, location, "command_log")).select("owner_id", "seq", "ts")
     with_prior = running_max_before(log, "ts", rows_per_chunk).withColumnRenamed("prior_max", "_prior")
     late = with_prior.filter(F.col("ts") < F.col("_prior") - F.expr(f"INTERVAL {int(hours)} HOURS"))
-    micros = F.unix_micros(F.col("_prior").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
-    return late.select("owner_id", "seq", "ts", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"))
+    return late.select("owner_id", "seq", "ts", elapsed_seconds("_prior", "ts").alias("lateness_seconds"))
 
 
 def evidence_link_reuse(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gated_progress.operators import gates, plan, progress, reports
@@ -234,29 +234,24 @@ def export_progress_summaries(spark: SparkSession, location: str, output: str |
     """Write one JSON progress summary per owner and report what was written.
 
     Documents go to ``output`` (a new folder under the session's checkpoint
-    folder by default) as JSON lines of {owner_id, stages, overall_progress},
-    nulls kept. Returns owner_id, overall_progress, stage_count and task_count,
-    read back from the written documents.
+    folder by default) as a Parquet table: ``document`` is the JSON text of
+    {stages, overall_progress}, nulls kept, beside its owner and headline
+    figures. Returns these without the document, read back from the table.
     """
     snap = PlanSnapshot(spark, location, with_descriptions=True)
     docs = reports.progress_documents(snap.owners, snap.gated_tasks, snap.repo_metrics, snap.stage_metrics, snap.overall)
     output = output or work_location(spark, "progress_summaries")
-    text = docs.select(
-        F.to_json(F.struct("owner_id", "stages", "overall_progress"), {"ignoreNullFields": "false"}).alias("value")
-    )
-    text.write.mode("errorifexists").text(output)
-    written = spark.read.schema(docs.schema).json(output)
-    return written.select(
+
+    def in_stage(total: Column, stage: Column) -> Column:
+        return total + F.aggregate(stage["repositories"], F.lit(0), lambda n, repo: n + F.size(repo["tasks"]))
+
+    summaries = docs.select(
         "owner_id",
         "overall_progress",
         F.size("stages").cast("bigint").alias("stage_count"),
-        F.coalesce(
-            F.aggregate(
-                "stages",
-                F.lit(0).cast("bigint"),
-                lambda acc, s: acc + F.aggregate(s["repositories"], F.lit(0).cast("bigint"), lambda a, r: a + F.size(r["tasks"])),
-            ),
-            F.lit(0).cast("bigint"),
-        ).alias("task_count"),
+        F.aggregate("stages", F.lit(0), in_stage).cast("bigint").alias("task_count"),
+        F.to_json(F.struct("stages", "overall_progress"), {"ignoreNullFields": "false"}).alias("document"),
     )
+    summaries.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output).drop("document")
 
