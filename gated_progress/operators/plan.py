@@ -60,13 +60,9 @@ def task_completion(tasks: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def task_status(stages: DataFrame, repositories: DataFrame, tasks: DataFrame, progress: DataFrame, *, with_descriptions: bool = False) -> DataFrame:
-    """One row per counted task with its stage, repository, order values, completion and link.
+def counted_tasks(stages: DataFrame, repositories: DataFrame, tasks: DataFrame, *, with_descriptions: bool = False) -> DataFrame:
+    """Tasks whose repository and that repository's stage exist, with the titles and order values of all three."""
 
-    Columns: owner_id, stage_id, stage_title, stage_order, repo_id, repo_title,
-    repo_order, task_id, task_title, task_order, completed, link (plus the three
-    descriptions when ``with_descriptions``).
-    """
     def description() -> F.Column:
         return F.col("description") if with_descriptions else F.lit(None).cast("string")
 
@@ -93,12 +89,20 @@ def task_status(stages: DataFrame, repositories: DataFrame, tasks: DataFrame, pr
         description().alias("task_description"),
         F.col("ordering").alias("task_order"),
     )
+    # Repositories meet their (smaller) stage table first; tasks then join the result.
+    return tk.join(rp.join(st, ["owner_id", "stage_id"]), ["owner_id", "repo_id"])
+
+
+def task_status(stages: DataFrame, repositories: DataFrame, tasks: DataFrame, progress: DataFrame, *, with_descriptions: bool = False) -> DataFrame:
+    """One row per counted task with its stage, repository, order values, completion and link.
+
+    Columns: owner_id, stage_id, stage_title, stage_order, repo_id, repo_title,
+    repo_order, task_id, task_title, task_order, completed, link (plus the three
+    descriptions when ``with_descriptions``).
+    """
     prog = progress.select("owner_id", "task_id", F.col("completed").alias("_done"), "link")
-    # Repositories meet their (smaller) stage table first; tasks then join the
-    # result on (owner_id, repo_id) and progress on (owner_id, task_id).
-    placed_repos = rp.join(st, ["owner_id", "stage_id"], "inner")
     status = (
-        tk.join(placed_repos, ["owner_id", "repo_id"], "inner")
+        counted_tasks(stages, repositories, tasks, with_descriptions=with_descriptions)
         .join(prog, ["owner_id", "task_id"], "left")
         .withColumn("completed", F.coalesce(F.col("_done"), F.lit(False)))
     )

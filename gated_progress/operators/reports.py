@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gated_progress.functions.expressions import count_label, percent, percent_label
+from gated_progress.operators import gates, progress
 
 _HIERARCHY = ["stage_order", "stage_id", "repo_order", "repo_id", "task_order", "task_id"]
 
@@ -316,3 +317,24 @@ def progress_documents(owners: DataFrame, gated_tasks: DataFrame, repo_metrics:
             F.coalesce("overall_progress", F.lit(0.0)).alias("overall_progress"),
         )
     )
+
+
+def progress_summaries(owners: DataFrame, status: DataFrame) -> DataFrame:
+    """Per owner: ``document``, the JSON text of {stages, overall_progress} with nulls kept, beside its headline figures.
+
+    ``status`` holds the owners' counted tasks with descriptions.
+    """
+    repos = progress.repo_progress(status)
+    stages = progress.stage_progress(repos)
+    docs = progress_documents(owners, gates.task_gates(status), repos, stages, progress.overall_progress(owners, stages))
+
+    def in_stage(total: Column, stage: Column) -> Column:
+        return total + F.aggregate(stage["repositories"], F.lit(0), lambda n, repo: n + F.size(repo["tasks"]))
+
+    return docs.select(
+        "owner_id",
+        "overall_progress",
+        F.size("stages").cast("bigint").alias("stage_count"),
+        F.aggregate("stages", F.lit(0), in_stage).cast("bigint").alias("task_count"),
+        F.to_json(F.struct("stages", "overall_progress"), {"ignoreNullFields": "false"}).alias("document"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gated_progress.operators import gates, plan, progress, reports
@@ -239,19 +239,8 @@ def export_progress_summaries(spark: SparkSession, location: str, output: str |
     figures. Returns these without the document, read back from the table.
     """
     snap = PlanSnapshot(spark, location, with_descriptions=True)
-    docs = reports.progress_documents(snap.owners, snap.gated_tasks, snap.repo_metrics, snap.stage_metrics, snap.overall)
     output = output or work_location(spark, "progress_summaries")
-
-    def in_stage(total: Column, stage: Column) -> Column:
-        return total + F.aggregate(stage["repositories"], F.lit(0), lambda n, repo: n + F.size(repo["tasks"]))
-
-    summaries = docs.select(
-        "owner_id",
-        "overall_progress",
-        F.size("stages").cast("bigint").alias("stage_count"),
-        F.aggregate("stages", F.lit(0), in_stage).cast("bigint").alias("task_count"),
-        F.to_json(F.struct("stages", "overall_progress"), {"ignoreNullFields": "false"}).alias("document"),
-    )
+    summaries = reports.progress_summaries(snap.owners, snap.status)
     summaries.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output).drop("document")
 
