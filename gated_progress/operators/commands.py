@@ -14,7 +14,8 @@ Checks 1-2 and 4 depend only on the command and the plan, so they run as
 joins and column expressions. Check 3 depends on every earlier accepted
 command of the same repository, which no window can express, so the replay
 folds each ``(owner_id, repository)`` in ``seq`` order. State never crosses a
-repository, which makes that key the unit of parallelism.
+repository. Long logs are cut into chunks that are folded side by side, each from
+the state that the chunks before it lead to.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from gated_progress.functions.expressions import link_present, whole_json
 from gated_progress.operators import replay_fold
-from gated_progress.operators.replay_fold import REPLAY_SCHEMA, fold_partitions
+from gated_progress.operators.replay_fold import EFFECT_SCHEMA, REPLAY_SCHEMA, STATE_SCHEMA, fold_effects, fold_partitions, fold_states
+from gated_progress.operators.scans import seq_chunks
 
 # The fold runs in Python workers; ship its small module with the task so
 # executors need not have this package installed.
@@ -108,19 +110,44 @@ def dry_run(commands: DataFrame, tasks_with_blockers: DataFrame) -> DataFrame:
     return joined.withColumn("verdict", verdict).drop("repository_id", "blockers")
 
 
-def replay(commands: DataFrame, tasks_with_completion: DataFrame) -> DataFrame:
+def _states_of_later_chunks(live: DataFrame, task_rows: DataFrame, long: DataFrame) -> DataFrame:
+    """The task rows that every chunk but an owner's first begins with (STATE_SCHEMA)."""
+    key = ["owner_id", "repo_key"]
+    split = live.join(long, "owner_id", "left_semi").select(*key, "chunk", "kind", "seq", "task_id", "ordering", "completed", "link_ok")
+    tasks = task_rows.join(long, "owner_id", "left_semi").select(*key, "kind", "seq", "task_id", "ordering", "completed", "link_ok")
+    effects = (
+        tasks.join(split.select(*key, "chunk").distinct(), key)
+        .unionByName(split)
+        .repartition(*key, "chunk")
+        .sortWithinPartitions(*key, "chunk", "kind", "seq")
+        .mapInPandas(fold_effects, EFFECT_SCHEMA)
+    )
+    return (
+        tasks.select(*key, F.lit(0).cast("bigint").alias("chunk"), "kind", "task_id", F.col("ordering").cast("int"), "completed", F.lit(None).cast("string").alias("effect"))
+        .unionByName(effects.select("*", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("task_id"), F.lit(0).alias("ordering"), F.lit(False).alias("completed")))
+        .repartition(*key)
+        .sortWithinPartitions(*key, "kind", "chunk")
+        .mapInPandas(fold_states, STATE_SCHEMA)
+    )
+
+
+def replay(commands: DataFrame, tasks_with_completion: DataFrame, long: DataFrame | None = None) -> DataFrame:
     """Apply valid, distinct commands per owner in ascending seq from the starting progress.
 
     ``tasks_with_completion`` holds de-duplicated plan tasks (owner_id, id,
     repository_id, ordering, completed). Returns one row per command with its
-    verdict and the replay columns of REPLAY_SCHEMA.
+    verdict and the replay columns of REPLAY_SCHEMA. ``long`` (from
+    scans.long_logs) names the owners whose logs are cut into chunks.
 
     Plan: commands failing a static check get their verdict from a join and
     skip the fold. The rest are unioned with the task rows, hash partitioned
-    by (owner_id, repository) and sorted so each repository's tasks precede its
+    by (owner_id, repository, chunk) and sorted so each chunk's tasks precede its
     commands in seq order; an Arrow-batched fold then walks each partition once.
+    Only the commands of long logs pass through Python a second time, without
+    their links, to find the states that their chunks begin with.
     """
-    checked = _static_checks(commands, tasks_with_completion)
+    chunked = commands.withColumn("chunk", F.lit(0).cast("bigint")) if long is None else seq_chunks(commands, long)
+    checked = _static_checks(chunked, tasks_with_completion)
     static = checked.filter(F.col("_static").isNotNull()).select(
         "owner_id",
         "seq",
@@ -135,6 +162,7 @@ def replay(commands: DataFrame, tasks_with_completion: DataFrame) -> DataFrame:
     live = checked.filter(F.col("_static").isNull()).select(
         "owner_id",
         F.col("repository_id").alias("repo_key"),
+        "chunk",
         F.lit(1).alias("kind"),
         "seq",
         "ts",
@@ -144,10 +172,12 @@ def replay(commands: DataFrame, tasks_with_completion: DataFrame) -> DataFrame:
         "completed",
         "link",
         F.col("_link_ok").alias("link_ok"),
+        F.lit(False).alias("ever"),
     )
     task_rows = tasks_with_completion.select(
         "owner_id",
         F.col("repository_id").alias("repo_key"),
+        F.lit(0).cast("bigint").alias("chunk"),
         F.lit(0).alias("kind"),
         F.lit(0).cast("bigint").alias("seq"),  # a null would turn the column into floats in Python
         F.lit(None).cast("timestamp_ntz").alias("ts"),
@@ -157,11 +187,15 @@ def replay(commands: DataFrame, tasks_with_completion: DataFrame) -> DataFrame:
         "completed",
         F.lit(None).cast("string").alias("link"),
         F.lit(None).cast("boolean").alias("link_ok"),
+        F.col("completed").alias("ever"),
     ).filter(F.col("repo_key").isNotNull())
+    rows = live.unionByName(task_rows)
+    if long is not None:
+        later = _states_of_later_chunks(live, task_rows, long)
+        rows = rows.unionByName(later.select("*", F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("seq")), allowMissingColumns=True)
     folded = (
-        live.unionByName(task_rows)
-        .repartition("owner_id", "repo_key")
-        .sortWithinPartitions("owner_id", "repo_key", "kind", "seq")
+        rows.repartition("owner_id", "repo_key", "chunk")
+        .sortWithinPartitions("owner_id", "repo_key", "chunk", "kind", "seq")
         .mapInPandas(fold_partitions, REPLAY_SCHEMA)
     )
     return folded.unionByName(static)

@@ -1,13 +1,18 @@
-"""The ordered replay of one partition of commands, as an Arrow-batched fold.
+"""The ordered replay of one partition of commands, as Arrow-batched folds.
 
-Rows arrive hash partitioned by (owner_id, repository) and sorted so that each
-repository's task rows come first, then its commands in seq order. This module
-imports nothing from the package, so it can be shipped to Python workers.
+Rows arrive hash partitioned by (owner_id, repository, chunk) and sorted so that
+each chunk's task rows come first, then its commands in seq order. A chunk is a
+stretch of a long log. To judge its commands one needs the tasks that were done
+when it began, so two more folds come before: ``fold_effects`` works out what a
+chunk does to any state it may begin in, and ``fold_states`` follows these effects
+from chunk to chunk. This module imports nothing from the package, so it can be
+shipped to Python workers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -35,6 +40,7 @@ REPLAY_SCHEMA = T.StructType(
 FOLD_INPUT = [
     "owner_id",
     "repo_key",
+    "chunk",
     "kind",
     "seq",
     "ts",
@@ -44,8 +50,12 @@ FOLD_INPUT = [
     "completed",
     "link",
     "link_ok",
+    "ever",
 ]
 
+EFFECT_SCHEMA = "owner_id BIGINT, repo_key STRING, chunk BIGINT, effect STRING"
+STATE_SCHEMA = "owner_id BIGINT, repo_key STRING, chunk BIGINT, task_id STRING, ordering INT, completed BOOLEAN, ever BOOLEAN"
+
 
 class _RepoState:
     """Completion flags of one repository's tasks while its commands replay."""
@@ -59,13 +69,13 @@ class _RepoState:
         self.min_incomplete: int | None = None
         self.open_count = 0
 
-    def add_task(self, task_id: str, ordering: int, done: bool) -> None:
+    def add_task(self, task_id: str, ordering: int, done: bool, ever: bool) -> None:
         if task_id in self.index:
             return
         self.index[task_id] = len(self.ordering)
         self.ordering.append(ordering)
         self.done.append(done)
-        self.ever.append(done)
+        self.ever.append(ever)
         if not done:
             self._mark_open(ordering)
 
@@ -109,7 +119,7 @@ class _RepoState:
 
 
 def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted rows: per (owner, repository) its task rows, then its commands by seq.
+    """Replay sorted rows: per (owner, repository, chunk) its task rows, then its commands by seq.
 
     Only one repository's state is held at a time, so memory stays bounded
     however many commands a repository has; rows arrive in Arrow batches and
@@ -120,12 +130,12 @@ def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {name: [] for name in REPLAY_SCHEMA.fieldNames()}
         cols = [pdf[c].tolist() for c in FOLD_INPUT]
-        for owner, repo, kind, seq, ts, repo_id, task_id, ordering, completed, link, link_ok in zip(*cols):
-            if (owner, repo) != key:
-                key = (owner, repo)
+        for owner, repo, chunk, kind, seq, ts, repo_id, task_id, ordering, completed, link, link_ok, ever_done in zip(*cols):
+            if (owner, repo, chunk) != key:
+                key = (owner, repo, chunk)
                 state = _RepoState()
             if kind == 0:
-                state.add_task(task_id, int(ordering), bool(completed))
+                state.add_task(task_id, int(ordering), bool(completed), bool(ever_done))
                 continue
             verdict, was, ever, before, after = state.apply(task_id, bool(completed), bool(link_ok))
             out["owner_id"].append(owner)
@@ -144,3 +154,147 @@ def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             frame = pd.DataFrame(out)
             frame["ts"] = pd.to_datetime(frame["ts"])
             yield frame
+
+
+# A condition on what was true when a chunk began: it holds if all facts of any one of its
+# sets are true. Fact n is that task n was done; further facts stand for longer conditions.
+Condition = frozenset
+NEVER, ALWAYS = Condition(), Condition({frozenset()})
+#: Longer conditions get a number of their own, as combining them could multiply their sets without end.
+LONGEST = 12
+
+
+def _shortest(sets: Iterable[frozenset]) -> Condition:
+    """Leaves out sets that contain another one, as they add nothing."""
+    kept: list[frozenset] = []
+    for s in sorted(set(sets), key=len):
+        if not any(k <= s for k in kept):
+            kept.append(s)
+    return Condition(kept)
+
+
+def _both(a: Condition, b: Condition) -> Condition:
+    if a == ALWAYS or b == ALWAYS:
+        return b if a == ALWAYS else a
+    return _shortest(x | y for x in a for y in b)
+
+
+def _either(a: Condition, b: Condition) -> Condition:
+    return _shortest(a | b) if a and b else a or b
+
+
+def _holds(condition: Iterable[Iterable[int]], facts: dict[int, bool]) -> bool:
+    return any(all(facts[n] for n in s) for s in condition)
+
+
+class _Effect:
+    """What a chunk of commands does to a repository's tasks, whichever of them were done before.
+
+    Completing a task makes it done if it was, or if all tasks of lower ordering
+    are; reopening makes it open. So each task's state stays a condition on the
+    beginning, and it soon becomes a constant for tasks that are often reopened.
+    """
+
+    def __init__(self, orderings: list[int]) -> None:
+        levels = sorted(set(orderings))
+        self.level = [levels.index(o) for o in orderings]
+        self.members: list[list[int]] = [[] for _ in levels]
+        for task, level in enumerate(self.level):
+            self.members[level].append(task)
+        self.done = [Condition({frozenset({task})}) for task in range(len(orderings))]
+        self.gained = [NEVER] * len(orderings)
+        self.gates = [ALWAYS]  # by level, as far as they are known: all tasks of lower levels are done
+        self.numbers: dict[Condition, int] = {}
+
+    def _short(self, condition: Condition) -> Condition:
+        if len(condition) <= LONGEST:
+            return condition
+        number = self.numbers.setdefault(condition, len(self.done) + len(self.numbers))
+        return Condition({frozenset({number})})
+
+    def _gate(self, level: int) -> Condition:
+        while len(self.gates) <= level:
+            gate = self.gates[-1]
+            for task in self.members[len(self.gates) - 1]:
+                gate = self._short(_both(gate, self.done[task]))
+            self.gates.append(gate)
+        return self.gates[level]
+
+    def apply(self, task: int, completing: bool, link_ok: bool) -> None:
+        after = NEVER
+        if completing:
+            accepted = self._gate(self.level[task]) if link_ok else NEVER
+            after = self._short(_either(self.done[task], accepted))
+            self.gained[task] = self._short(_either(self.gained[task], accepted))
+        if after != self.done[task]:
+            self.done[task] = after
+            del self.gates[self.level[task] + 1 :]
+
+    def to_json(self) -> str:
+        """The numbered conditions in use, each after those it builds on, then what is done and was ever done."""
+        conditions = {number: condition for condition, number in self.numbers.items()}
+        used, open_ = set(), [*self.done, *self.gained]
+        while open_:
+            new = {n for s in open_.pop() for n in s if n in conditions} - used
+            used |= new
+            open_ += [conditions[n] for n in new]
+        numbered = [(n, [sorted(s) for s in conditions[n]]) for n in sorted(used)]
+        return json.dumps([numbered, *[[[sorted(s) for s in c] for c in part] for part in (self.done, self.gained)]])
+
+
+def _after(effect: str, done: list[bool]) -> tuple[list[bool], list[bool]]:
+    """Which tasks are done after a chunk that began with ``done``, and which were completed in it."""
+    numbered, after, gained = json.loads(effect)
+    facts = dict(enumerate(done))
+    for number, condition in numbered:
+        facts[number] = _holds(condition, facts)
+    return [_holds(c, facts) for c in after], [_holds(c, facts) for c in gained]
+
+
+def fold_effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per (owner, repository, chunk) with the effect of its commands; tasks are numbered by id."""
+    key, tasks, numbers, effect = None, {}, {}, None
+
+    def finished() -> pd.DataFrame:
+        return pd.DataFrame([(*key, effect.to_json())], columns=["owner_id", "repo_key", "chunk", "effect"])
+
+    for pdf in batches:
+        columns = ("owner_id", "repo_key", "chunk", "kind", "task_id", "ordering", "completed", "link_ok")
+        for owner, repo, chunk, kind, task_id, ordering, completed, link_ok in zip(*[pdf[c].tolist() for c in columns]):
+            if (owner, repo, chunk) != key:
+                if effect:
+                    yield finished()
+                key, tasks, effect = (owner, repo, chunk), {}, None
+            if kind == 0:
+                tasks[task_id] = int(ordering)
+                continue
+            if effect is None:
+                numbers = {t: n for n, t in enumerate(sorted(tasks))}
+                effect = _Effect([tasks[t] for t in numbers])
+            effect.apply(numbers[task_id], bool(completed), bool(link_ok))
+    if effect:
+        yield finished()
+
+
+def fold_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The tasks as each chunk finds them. Rows: per (owner, repository) its tasks, then its effects by chunk.
+
+    The first chunk of a log is left out, as it finds the stored progress.
+    """
+    key, tasks, done, ever = None, {}, None, None
+    for pdf in batches:
+        columns = ("owner_id", "repo_key", "chunk", "kind", "task_id", "ordering", "completed", "effect")
+        for owner, repo, chunk, kind, task_id, ordering, completed, effect in zip(*[pdf[c].tolist() for c in columns]):
+            if (owner, repo) != key:
+                key, tasks, done = (owner, repo), {}, None
+            if kind == 0:
+                tasks[task_id] = (int(ordering), bool(completed))
+                continue
+            if done is None:
+                order = sorted(tasks)
+                done = ever = [tasks[t][1] for t in order]
+            if chunk > 0:
+                found = [(owner, repo, chunk, t, tasks[t][0], d, e) for t, d, e in zip(order, done, ever)]
+                yield pd.DataFrame(found, columns=["owner_id", "repo_key", "chunk", "task_id", "ordering", "completed", "ever"])
+            done, gained = _after(effect, done)
+            ever = [e or g for e, g in zip(ever, gained)]

@@ -14,26 +14,32 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
-def seq_chunks(log: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Adds ``chunk``: a contiguous slice of the owner's seq range of about ``rows_per_chunk`` rows."""
-    stats = log.groupBy("owner_id").agg(
-        F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
+def long_logs(log: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """owner_id, first_seq, width: owners with over ``rows_per_chunk`` rows, and the seq range of a chunk of about that size."""
+    stats = log.groupBy("owner_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("_last"), F.count(F.lit(1)).alias("_n"))
     pieces = F.ceil(F.col("_n") / F.lit(int(rows_per_chunk)))
-    width = F.floor((F.col("_hi") - F.col("_lo")) / pieces) + F.lit(1)
-    # Each owner's figures are copied over several salts, so that a huge owner's rows meet them in many tasks.
-    copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    width = F.expr("(_last - first_seq) div _pieces + 1")
+    return stats.filter(F.col("_n") > rows_per_chunk).withColumn("_pieces", pieces).select("owner_id", "first_seq", width.alias("width"))
+
+
+def seq_chunks(log: DataFrame, long: DataFrame) -> DataFrame:
+    """Adds ``chunk``, the number of the row's slice of its owner's seq range; 0 for owners not in ``long``.
+
+    The few figures in ``long`` are copied over several salts, so that a huge
+    owner's rows meet them in many tasks.
+    """
+    copies = long.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
         log.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
-        .join(copies, ["owner_id", "_salt"])
-        .withColumn("chunk", F.floor((F.col("seq") - F.col("_lo")) / width).cast("bigint"))
-        .drop("_lo", "_hi", "_n", "_salt")
+        .join(copies, ["owner_id", "_salt"], "left")
+        .withColumn("chunk", F.coalesce(F.expr("(seq - first_seq) div width"), F.lit(0)).cast("bigint"))
+        .drop("first_seq", "width", "_salt")
     )
 
 
 def running_max_before(log: DataFrame, column: str, rows_per_chunk: int = 1_000_000) -> DataFrame:
     """Adds ``prior_max``: the largest ``column`` among the owner's rows with lower seq (null for the first)."""
-    chunked = seq_chunks(log, rows_per_chunk)
+    chunked = seq_chunks(log, long_logs(log, rows_per_chunk))
     carry = (
         chunked.groupBy("owner_id", "chunk")
         .agg(F.max(column).alias("_chunk_max"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gated_progress.functions.expressions import elapsed_seconds, link_present, strip_blanks
 from gated_progress.operators import commands as C
 from gated_progress.operators import gates, plan
-from gated_progress.operators.scans import running_max_before
+from gated_progress.operators.scans import long_logs, running_max_before
 from gated_progress.session import work_location
 from gated_progress.sources.tables import Tables, read_table, write_table
 
@@ -20,12 +20,15 @@ from gated_progress.sources.tables import Tables, read_table, write_table
 class CommandReplay:
     """The parsed command log and its replay against the stored progress, built lazily.
 
-    ``cutoff``, when given, keeps only commands with ``ts <= cutoff``.
+    ``cutoff``, when given, keeps only commands with ``ts <= cutoff``. Logs of owners
+    with over ``rows_per_chunk`` rows are replayed in chunks; a look at the log's
+    keys tells whether there are any.
     """
 
     spark: SparkSession
     location: str
     cutoff: str | None = None
+    rows_per_chunk: int = 1_000_000
 
     @cached_property
     def tables(self) -> Tables:
@@ -33,10 +36,10 @@ class CommandReplay:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        log = C.dedupe_commands(self.tables.command_log)
+        log = self.tables.command_log
         if self.cutoff is not None:
             log = log.filter(F.col("ts") <= F.lit(self.cutoff).cast("timestamp_ntz"))
-        return C.parse_commands(log)
+        return C.parse_commands(C.dedupe_commands(log))
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -48,7 +51,8 @@ class CommandReplay:
 
     @cached_property
     def replayed(self) -> DataFrame:
-        return C.replay(self.commands, self.tasks)
+        long = long_logs(self.tables.command_log, self.rows_per_chunk)
+        return C.replay(self.commands, self.tasks, None if long.isEmpty() else long)
 
     @cached_property
     def next_progress(self) -> DataFrame:

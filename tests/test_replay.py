@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,14 +14,15 @@ from conftest import data_dir
 from gated_progress.plans import commands
 
 
+@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 150])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_replay_equals_sequential_model(spark, folder):
+def test_replay_equals_sequential_model(spark, folder, rows_per_chunk):
     location = data_dir(folder)
     def read(name):
         return pq.read_table(f"{location}/{name}.parquet").to_pandas()
 
     verdicts, state = model.replay(read("command_log"), read("plan_tasks"), read("task_progress"))
-    replay = commands.CommandReplay(spark, location)
+    replay = commands.CommandReplay(spark, location, rows_per_chunk=rows_per_chunk)
     got = {(r.owner_id, r.seq): r.verdict for r in replay.replayed.select("owner_id", "seq", "verdict").collect()}
     assert got == verdicts
     after = {(r.owner_id, r.task_id): (r.completed, r.link) for r in replay.next_progress.collect()}
@@ -161,3 +163,14 @@ def test_progress_as_of_time_equals_sequential_model(spark):
     _, state = model.replay(read("command_log"), read("plan_tasks"), read("task_progress"), cutoff=cutoff)
     got = {(r.owner_id, r.task_id): (r.completed, r.link) for r in commands.progress_as_of_time(spark, location, cutoff=cutoff).collect()}
     assert got == {k: (v[0], v[2] if isinstance(v[2], str) else None) for k, v in state.items()}
+
+
+def test_chunks_find_the_state_that_earlier_ones_left(spark, scratch):
+    """Random commands on few tasks, with ties in ordering: all replay columns agree whether or not the log is cut."""
+    draw = random.Random(5)
+    stages, repos, tasks, progress = one_repo_plan(1, [True, None, False, True, None, None], orderings=[1, 1, 2, 3, 3, 4])
+    log = _log([(1, n, "r1", f"r1-{draw.randint(1, 6)}", {"completed": draw.random() < 0.8, "link": draw.choice(["x", "x", "x", ""])}) for n in range(1, 1500)])
+    write_tables(spark, scratch, plan_owners=[(1,)], plan_stages=stages, plan_repositories=repos, plan_tasks=tasks, task_progress=progress, command_log=log)
+    whole, cut = [commands.CommandReplay(spark, scratch, rows_per_chunk=n).replayed.orderBy("seq").collect() for n in (10_000, 20)]
+    assert len(whole) == 1499 and {r.verdict for r in whole} == {"accepted", "blocked", "link_required"}
+    assert cut == whole
