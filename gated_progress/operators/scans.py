@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 64
+#: An owner's log is cut into chunks beyond this size.
+ROWS_PER_CHUNK = 1_000_000
 
 
 def long_logs(log: DataFrame, rows_per_chunk: int) -> DataFrame:
@@ -37,7 +39,7 @@ def seq_chunks(log: DataFrame, long: DataFrame) -> DataFrame:
     )
 
 
-def running_max_before(log: DataFrame, column: str, rows_per_chunk: int = 1_000_000) -> DataFrame:
+def running_max_before(log: DataFrame, column: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Adds ``prior_max``: the largest ``column`` among the owner's rows with lower seq (null for the first)."""
     chunked = seq_chunks(log, long_logs(log, rows_per_chunk))
     carry = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gated_progress.functions.expressions import elapsed_seconds, link_present, strip_blanks
 from gated_progress.operators import commands as C
 from gated_progress.operators import gates, plan
-from gated_progress.operators.scans import long_logs, running_max_before
+from gated_progress.operators.scans import ROWS_PER_CHUNK, long_logs, running_max_before
 from gated_progress.session import work_location
 from gated_progress.sources.tables import Tables, read_table, write_table
 
@@ -28,7 +28,7 @@ class CommandReplay:
     spark: SparkSession
     location: str
     cutoff: str | None = None
-    rows_per_chunk: int = 1_000_000
+    rows_per_chunk: int = ROWS_PER_CHUNK
 
     @cached_property
     def tables(self) -> Tables:
@@ -217,7 +217,7 @@ def stalled_owners(spark: SparkSession, location: str, as_of: str = "2026-10-01
     )
 
 
-def late_command_report(spark: SparkSession, location: str, hours: int = 1, rows_per_chunk: int = 1_000_000) -> DataFrame:
+def late_command_report(spark: SparkSession, location: str, hours: int = 1, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Commands whose client time is over ``hours`` earlier than that of a command that arrived before."""
     log = C.dedupe_commands(read_table(spark, location, "command_log")).select("owner_id", "seq", "ts")
     with_prior = running_max_before(log, "ts", rows_per_chunk).withColumnRenamed("prior_max", "_prior")
