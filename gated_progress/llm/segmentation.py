@@ -7,9 +7,11 @@ is itself Gumbel distributed around the set's total probability, and the values
 its parts can be drawn below it. A best-first search over such sets always opens
 the one with the largest value, so segmentations come out in falling order.
 
-A segmentation is drawn as a row of decisions, each choosing the last piece of a
-unit's remaining text. Wherever a drawn segmentation decided, the other choices
-form one of the sets that are left.
+A segmentation is drawn from the text's end to its beginning, as a row of decisions
+that each choose the last piece of what remains. Wherever a drawn segmentation
+decided, the other choices form one of the sets that are left. Many texts are drawn
+side by side; random numbers are hashes of a row's key and a place, so that a text's
+segmentations do not depend on its neighbours.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +39,10 @@ UNIT = re.compile(f"{SPACE}*(?:[{LETTERS}]+|[^{LETTERS}{SPACE}]+)|{SPACE}+")
 #: Characters whose lattices are built together, which bounds a worker's memory.
 CHARACTERS_AT_ONCE = 2_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+STEP = np.uint64(0xD1342543DE82EF95)
 BYTES = -1
+#: Bits of a piece's hash that a quick test looks at before the exact search.
+HASH_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -65,181 +71,268 @@ class Vocabulary:
         scores = np.log(weights / weights.sum())
         return cls({model.id_to_piece(i): (i, float(s)) for i, s in zip(order, scores)}, tuple(byte_ids), float(scores[-1]))
 
+    @cached_property
+    def tables(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the sorted hashes of the pieces with their ids and scores."""
+        by_size: dict[int, list[str]] = {}
+        for piece in self.pieces:
+            by_size.setdefault(len(piece), []).append(piece)
+        tables = {}
+        for size, pieces in by_size.items():
+            hashes = np.zeros(len(pieces), np.uint64)
+            for codes in np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32).reshape(-1, size).T:
+                hashes = hashes * BASE + codes + np.uint64(1)
+            order = hashes.argsort()
+            ids, scores = np.array([self.pieces[p] for p in pieces]).T
+            tables[size] = hashes[order], ids[order].astype(np.int32), scores[order]
+        return tables
+
+    @cached_property
+    def hash_bits(self) -> np.ndarray:
+        """Whether any piece's hash has these high bits."""
+        bits = np.zeros(2**HASH_BITS, bool)
+        for hashes, _, _ in self.tables.values():
+            bits[_high_bits(hashes)] = True
+        return bits
+
 
 class Lattices:
     """The lattices of many units at once.
 
-    Row ``n`` of ``reached`` belongs to a place in a unit and accumulates the
-    chances that the piece ending there has 1, 2, 3 … characters; ``ids`` has
-    these pieces, BYTES for a character that only bytes can spell.
+    A place is a unit's beginning of some length; ``first`` has its first choice,
+    and its other choices follow. A choice is a piece that may end there: its size
+    in characters, its id (BYTES for a character that only bytes can spell), the
+    logarithms of its chance and of that of all other choices, and ``limit``, its
+    chance again but infinite for a place's last choice.
     """
 
-    def __init__(self, vocabulary: Vocabulary, units: list[str]):
-        self.longest = max(map(len, vocabulary.pieces))
-        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
-        self.sizes = np.array([len(u) for u in units], np.int64)
-        firsts = np.cumsum(self.sizes) - self.sizes
-        self.ends = firsts + self.sizes + np.arange(len(units))  # each unit has a place before its first character
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((codes + np.uint64(1)) * _powers(BASE, len(codes)))])
-        back = _powers(INVERSE, len(codes))
-        inside = np.arange(len(codes)) - np.repeat(firsts, self.sizes) + 1
-        places = np.arange(len(codes)) + np.repeat(np.arange(len(units)), self.sizes) + 1
-        scores = np.full((len(codes) + len(units), self.longest), -np.inf)
-        self.ids = np.full(scores.shape, BYTES, np.int32)
-        for size, (hashes, ids, values) in _tables(vocabulary).items():
-            last = np.flatnonzero(inside >= size)
-            keys = (sums[last + 1] - sums[last + 1 - size]) * back[last + 1 - size]
-            found = np.minimum(hashes.searchsorted(keys), len(hashes) - 1)
-            known = hashes[found] == keys
-            scores[places[last[known]], size - 1] = values[found[known]]
-            self.ids[places[last[known]], size - 1] = ids[found[known]]
-        spelled = np.isinf(scores[places, 0])
-        scores[places[spelled], 0] = vocabulary.byte_score * _utf8_sizes(codes[spelled])
-
-        total = np.zeros(len(scores))
+    def __init__(self, vocabulary: Vocabulary, units: np.ndarray):
+        self.sizes = np.fromiter(map(len, units), np.int64, len(units))
         order = np.argsort(-self.sizes, kind="stable")
-        starts, falling = (self.ends - self.sizes)[order], -self.sizes[order]
-        for at in range(1, int(self.sizes.max(initial=0)) + 1):
-            here = starts[: falling.searchsorted(-at, "right")] + at
-            width = min(at, self.longest)
-            paths = scores[here, :width] + total[here[:, None] - np.arange(1, width + 1)]
-            best = paths.max(axis=1)
-            shares = np.exp(paths - best[:, None])
-            total[here] = best + np.log(shares.sum(axis=1))
-            scores[here, :width] = shares
-            scores[here, width:] = 0
-        self.reached = np.cumsum(np.where(np.isinf(scores), 0, scores), axis=1)
-        self.reached /= np.maximum(self.reached[:, -1:], 1e-300)
+        self.ranks = np.empty(len(units), np.int64)
+        self.ranks[order] = np.arange(len(units))
+        # Places are numbered by length and then from the longest unit on, so those of one length are in a row.
+        reaching = len(units) - np.cumsum(np.concatenate([[0], np.bincount(self.sizes, minlength=1)]))
+        self.levels = np.concatenate([[0], np.cumsum(reaching[:-1])])
+        sizes = self.sizes[order]
+        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
+        codes = np.zeros(self.levels[-1], np.uint32)
+        codes[self.levels[inside] + np.repeat(np.arange(len(units)), sizes)] = np.frombuffer("".join(units[order]).encode("utf-32-le"), np.uint32)
+
+        found = self._pieces(vocabulary, codes)
+        number = np.zeros(len(codes), np.int32)
+        for _, here, *_ in found:
+            number[here] += 1
+        self.first = np.concatenate([[0], np.cumsum(number)]).astype(np.int32)
+        count = self.first[-1]
+        self.size, self.ids = np.empty(count, np.int8), np.empty(count, np.int32)
+        scores, before = np.empty(count), np.empty(count, np.int32)
+        free = self.first[:-1].copy()
+        for size, here, back, ids, values in reversed(found):  # long pieces are the likeliest
+            slots = free[here]
+            free[here] += 1
+            self.size[slots], before[slots], self.ids[slots], scores[slots] = size, back, ids, values
+        self._weigh(scores, before, number)
+
+    def _pieces(self, vocabulary: Vocabulary, codes: np.ndarray) -> list[tuple]:
+        """By size: the places where pieces end, those where they begin, and the pieces' ids and scores."""
+        widths = np.diff(self.levels)
+        previous = (np.arange(len(codes)) - np.repeat(np.concatenate([[0], widths[:-1]]), widths)).astype(np.int32)
+        found, low, back, hashes = [], 0, np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64)
+        for size in range(1, min(max(vocabulary.tables) + 1, len(widths))):
+            shorter = previous[self.levels[size] :] - low
+            low = self.levels[size]
+            back = back[shorter]
+            hashes = hashes[shorter] * BASE + codes[low:] + np.uint64(1)
+            if size in vocabulary.tables:
+                known_hashes, ids, values = vocabulary.tables[size]
+                likely = np.flatnonzero(vocabulary.hash_bits[_high_bits(hashes)])
+                keys = hashes[likely]
+                at = np.minimum(known_hashes.searchsorted(keys), len(known_hashes) - 1)
+                known = known_hashes[at] == keys
+                likely, at = likely[known], at[known]
+                found.append((size, low + likely, back[likely], ids[at], values[at]))
+        if found:
+            unknown = np.ones(len(codes), bool)
+            unknown[: self.levels[1]] = unknown[found[0][1]] = False
+            here = np.flatnonzero(unknown)
+            by_bytes = here, previous[here], np.full(len(here), BYTES, np.int32), vocabulary.byte_score * _utf8_sizes(codes[here])
+            found[0] = (1, *map(np.concatenate, zip(found[0][1:], by_bytes)))
+        return found
+
+    def _weigh(self, scores: np.ndarray, before: np.ndarray, number: np.ndarray) -> None:
+        """Sets the choices' chances, from the probabilities of all ways to reach a place."""
+        total, chances = np.zeros(self.levels[-1]), np.empty(len(scores))
+        for start, end in zip(self.levels[1:-1], self.levels[2:]):
+            low, high = self.first[start], self.first[end]
+            paths = scores[low:high] + total[before[low:high]]
+            groups, counts = self.first[start:end] - low, number[start:end]
+            best = np.maximum.reduceat(paths, groups)
+            shares = np.exp(paths - np.repeat(best, counts))
+            sums = np.add.reduceat(shares, groups)
+            total[start:end] = best + np.log(sums)
+            chances[low:high] = shares / np.repeat(sums, counts)
+        with np.errstate(divide="ignore"):
+            self.log_chance = np.log(chances)
+            alone = np.repeat(number == 1, number)
+            self.log_others = np.log(np.where(alone, 0, np.maximum(1 - chances, 1e-17)))
+        self.limit = chances
+        self.limit[self.first[1:][number > 0] - 1] = np.inf
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(count - 1, 0), base)]))[:count]
+def _high_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * BASE) >> np.uint64(64 - HASH_BITS)
 
 
 def _utf8_sizes(codes: np.ndarray) -> np.ndarray:
     return 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
 
 
-def _tables(vocabulary: Vocabulary) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length, the sorted hashes of the pieces with their ids and scores."""
-    by_size: dict[int, list[str]] = {}
-    for piece in vocabulary.pieces:
-        by_size.setdefault(len(piece), []).append(piece)
-    tables = {}
-    for size, pieces in by_size.items():
-        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32).reshape(-1, size)
-        hashes = ((codes + np.uint64(1)) * _powers(BASE, size)).sum(axis=1, dtype=np.uint64)
-        order = hashes.argsort()
-        ids, scores = np.array([vocabulary.pieces[p] for p in pieces]).T
-        tables[size] = hashes[order], ids[order].astype(np.int32), scores[order]
-    return tables
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """Numbers above 0 and below 1 from 64-bit keys, by the finishing steps of SplitMix64."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((keys ^ (keys >> np.uint64(31))) >> np.uint64(12)) * 2.0**-52 + 2.0**-53
+
+
+def _below(bound: np.ndarray, location: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Largest values of sets with total log-probabilities ``location``, given that they are under ``bound``."""
+    with np.errstate(divide="ignore"):
+        return -np.logaddexp(-bound, np.log(-np.log(uniform)) - location)
 
 
 @dataclass
 class Draw:
-    """One segmentation: the decisions in order, step by step over all units."""
+    """One segmentation of each text. Decisions are in text order, those of text n from ``bounds[n]`` on.
 
-    value: float
-    active: list[np.ndarray]
-    places: list[np.ndarray]
-    picks: list[np.ndarray]
-    before: np.ndarray
-    rest: np.ndarray
+    ``sets`` holds the largest value in the set that a decision left over, and
+    ``before`` the log-probability of the decisions made before it.
+    """
 
-    @property
-    def score(self) -> float:
-        return float(self.before[-1])
+    by_character: np.ndarray
+    places: np.ndarray
+    choices: np.ndarray
+    bounds: np.ndarray
+    before: np.ndarray
+    sets: np.ndarray
+    scores: np.ndarray
+    drawn: np.ndarray
 
 
 class Sampler:
-    """Draws distinct segmentations of one text, given the lattice rows of its units."""
-
-    def __init__(self, lattices: Lattices, units: np.ndarray, seed: int):
-        self.lattices, self.units = lattices, units
-        self.random = np.random.Generator(np.random.Philox(key=seed % 2**64))
-
-    def _follow(self, value: float, parent: Draw | None = None, step: int = -1, turn: int = 0, pick: int = 0) -> Draw:
-        """Decides as ``parent`` up to decision ``turn`` of ``step``, takes ``pick`` there, and draws the rest."""
-        reached = self.lattices.reached
-        places, left = self.lattices.ends[self.units], self.lattices.sizes[self.units]
-        active, draw = np.arange(len(self.units)), Draw(value, [], [], [], np.zeros(1), np.zeros(0))
-        chances, rest = [], []
-        while len(active):
-            here, at = places[active], len(draw.picks)
-            rows = reached[here]
-            if at < step:
-                picks = parent.picks[at]
-            else:
-                picks = (rows <= self.random.random(len(active))[:, None]).sum(axis=1)
-                if at == step:
-                    picks[:turn], picks[turn] = parent.picks[at][:turn], pick
-            index = np.arange(len(active))
-            upto, under = rows[index, picks], np.where(picks > 0, rows[index, picks - 1], 0)
-            chances.append(upto - under)
-            rest.append(under + (1 - upto))
-            draw.active.append(active)
-            draw.places.append(here)
-            draw.picks.append(picks)
-            places[active] -= picks + 1
-            left[active] -= picks + 1
-            active = active[left[active] > 0]
-        if chances:
-            draw.before = np.concatenate([[0], np.cumsum(np.log(np.concatenate(chances)))])
-            draw.rest = np.concatenate(rest)
-        return draw
-
-    def _below(self, bound: float, location: np.ndarray) -> np.ndarray:
-        """Largest values of sets with total log-probabilities ``location``, given that they are under ``bound``."""
-        with np.errstate(divide="ignore", over="ignore"):
-            return -np.log(np.exp(-bound) + np.exp(-location) * self.random.exponential(size=len(location)))
-
-    def draws(self, count: int) -> tuple[list[Draw], float]:
-        """Up to ``count`` distinct segmentations, and the value that the next one would have had."""
-        found = [self._follow(float(self.random.gumbel()))]
+    """Draws distinct segmentations of texts, given as the numbers of their units in ``lattices``."""
+
+    def __init__(self, lattices: Lattices, units: np.ndarray, counts: np.ndarray, keys: np.ndarray):
+        self.lattices, self.keys = lattices, keys
+        self.ranks, self.sizes, self.counts = lattices.ranks[units], lattices.sizes[units], counts
+        ends = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.starts = ends[:-1]
+        self.bounds = ends[np.concatenate([[0], np.cumsum(counts)])]
+        self.text_of = np.repeat(np.arange(len(counts)), np.diff(self.bounds))
+
+    def _keys(self, purpose: int) -> np.ndarray:
+        """Keys of the texts for one purpose, far apart from those for others."""
+        return (_uniform(self.keys + np.array([purpose], np.uint64) * STEP) * 2.0**52).astype(np.uint64) * BASE
+
+    def _complete(self, by_character: np.ndarray, left: np.ndarray, purpose: int) -> None:
+        """Decides on the first ``left`` characters of each unit."""
+        lattices = self.lattices
+        keys = np.repeat(self._keys(purpose), self.counts) + self.starts.astype(np.uint64) * STEP
+        keys -= np.repeat(self.bounds[:-1].astype(np.uint64), self.counts) * STEP
+        open_ = np.flatnonzero(left > 0)
+        left, ranks, starts, keys = left[open_], self.ranks[open_], self.starts[open_], keys[open_]
+        while len(left):
+            choices, chance = lattices.first[lattices.levels[left] + ranks], _uniform(keys)
+            above = np.flatnonzero(chance >= lattices.limit[choices])
+            chance = chance[above]
+            while len(above):
+                chance = chance - lattices.limit[choices[above]]
+                choices[above] += 1
+                still = chance >= lattices.limit[choices[above]]
+                above, chance = above[still], chance[still]
+            by_character[starts + left - 1] = choices
+            left = left - lattices.size[choices]
+            more = np.flatnonzero(left > 0)
+            left, ranks, starts, keys = left[more], ranks[more], starts[more], keys[more] + BASE
+
+    def _draw(self, by_character: np.ndarray, values: np.ndarray, ends: np.ndarray, purpose: int) -> Draw:
+        """Describes a segmentation with these ``values``; its own sets are those of decisions before ``ends``."""
+        places = np.flatnonzero(by_character >= 0)
+        choices = by_character[places]
+        bounds, logs = places.searchsorted(self.bounds), self.lattices.log_chance[choices]
+        before, scores = np.zeros(len(places)), np.zeros(len(values))
+        for text, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            if start < end:
+                sums = logs[start:end][::-1].cumsum()
+                before[start : end - 1], scores[text] = sums[-2::-1], sums[-1]
+        texts = self.text_of[places]
+        uniform = _uniform(self._keys(purpose)[texts] + (places - self.bounds[texts]).astype(np.uint64) * BASE)
+        sets = _below(values[texts], before + self.lattices.log_others[choices], uniform)
+        sets[places >= ends[texts]] = -np.inf
+        return Draw(by_character, places, choices, bounds, before, sets, scores, np.isfinite(values))
+
+    def draws(self, count: int) -> tuple[list[Draw], np.ndarray]:
+        """Up to ``count`` distinct segmentations of each text, and the values that the next ones would have had."""
+        by_character = np.full(self.bounds[-1], -1, np.int64)
+        self._complete(by_character, self.sizes, 0)
+        found = [self._draw(by_character, -np.log(-np.log(_uniform(self._keys(1)))), self.bounds[1:], 2)]
         taken: dict[tuple[int, int], list[int]] = {}
+        tops = [self._tops(found[0])]
+        while len(found) < count:
+            purpose = 4 * len(found)
+            sources, values = np.argmax(tops, axis=0), np.max(tops, axis=0)
+            by_character, ends = np.full(self.bounds[-1], -1, np.int64), self.bounds[:-1] - 1
+            sizes, uniform = np.zeros(len(values), np.int64), _uniform(self._keys(purpose + 3))
+            for text in np.flatnonzero(np.isfinite(values)):
+                source = int(sources[text])
+                place, choice = self._other_choice(found[source], taken, source, text, values[text], uniform[text])
+                stop = self.bounds[text + 1]
+                by_character[place + 1 : stop] = found[source].by_character[place + 1 : stop]
+                by_character[place], ends[text], sizes[text] = choice, place, self.lattices.size[choice]
+                start, end = found[source].bounds[text : text + 2]
+                tops[source][text] = found[source].sets[start:end].max()
+            left = np.repeat(ends, self.counts) - self.starts + 1
+            left = np.where(left > self.sizes, self.sizes, left - np.repeat(sizes, self.counts))
+            self._complete(by_character, left, purpose)
+            found.append(self._draw(by_character, values, ends, purpose + 2))
+            tops.append(self._tops(found[-1]))
+        return found, np.max(tops, axis=0)
+
+    def _tops(self, draw: Draw) -> np.ndarray:
+        """The largest value among each text's sets."""
+        return np.array([draw.sets[a:b].max(initial=-np.inf) for a, b in zip(draw.bounds, draw.bounds[1:])])
+
+    def _other_choice(self, parent: Draw, taken: dict, source: int, text: int, value: float, uniform: float) -> tuple[int, int]:
+        """Opens the text's best set: decides otherwise at its place, and leaves the choices that remain there as a set."""
+        start, end = parent.bounds[text : text + 2]
+        decision = start + int(parent.sets[start:end].argmax())
+        used = taken.setdefault((source, decision), [int(parent.choices[decision])])
+        place = int(self.lattices.first.searchsorted(np.int32(used[0]), "right")) - 1
+        first, following = self.lattices.first[place : place + 2]
+        chances = np.exp(self.lattices.log_chance[first:following])
+        chances[np.array(used) - first] = 0
+        sums = chances.cumsum()
+        choice = int(sums.searchsorted(uniform * sums[-1], "right"))
+        used.append(int(first) + choice)
+        chances[choice] = 0
         with np.errstate(divide="ignore"):
-            values = [self._below(found[0].value, found[0].before[:-1] + np.log(found[0].rest))]
-            while True:
-                best = [v.max(initial=-np.inf) for v in values]
-                source = int(np.argmax(best))
-                if len(found) == count or np.isinf(best[source]):
-                    return found, best[source]
-                parent, decision = found[source], int(values[source].argmax())
-                lengths = np.cumsum([len(p) for p in parent.picks])
-                step = int(lengths.searchsorted(decision, "right"))
-                turn = decision - int(lengths[step] - len(parent.picks[step]))
-                used = taken.setdefault((source, decision), [int(parent.picks[step][turn])])
-                chances = np.diff(self.lattices.reached[parent.places[step][turn]], prepend=0)
-                chances[used] = 0
-                pick = int((np.cumsum(chances) <= self.random.random() * chances.sum()).sum())
-                draw = self._follow(best[source], parent, step, turn, pick)
-                used.append(pick)
-                chances[pick] = 0
-                left = parent.before[decision] + np.log(np.array([chances.sum()]))
-                values[source][decision] = self._below(best[source], left)[0]
-                own = self._below(draw.value, draw.before[:-1] + np.log(draw.rest))
-                own[: decision + 1] = -np.inf  # these sets are the parent's
-                values.append(own)
-                found.append(draw)
-
-    def pieces(self, draw: Draw, text: str, byte_ids: np.ndarray) -> np.ndarray:
-        """The piece ids of a segmentation from left to right, with bytes for unknown characters."""
-        if not draw.picks:
-            return np.zeros(0, np.int32)
-        starts = np.cumsum(self.lattices.sizes[self.units]) - self.lattices.ends[self.units]
-        at = np.concatenate([starts[a] + p for a, p in zip(draw.active, draw.places)]) - 1
-        ids = np.concatenate([self.lattices.ids[p, k] for p, k in zip(draw.places, draw.picks)])
-        order = at.argsort()
-        at, ids = at[order], ids[order]
-        spelled = ids == BYTES
-        if not spelled.any():
-            return ids
-        data = "".join(text[i] for i in at[spelled]).encode()
-        sizes = np.ones(len(ids), np.int64)
-        sizes[spelled] = _utf8_sizes(np.frombuffer("".join(text[i] for i in at[spelled]).encode("utf-32-le"), np.uint32))
-        out = np.repeat(ids, sizes)
-        out[np.repeat(spelled, sizes)] = byte_ids[np.frombuffer(data, np.uint8)]
-        return out
+            left = parent.before[decision] + np.log(chances.sum())
+        turn = np.array([len(used) << 40 | source << 32 | int(parent.places[decision] - self.bounds[text])], np.uint64)
+        again = _uniform(self.keys[text] ^ turn * STEP)
+        parent.sets[decision] = _below(value, left, again)[0]
+        return int(parent.places[decision]), used[-1]
+
+
+def _spelled(ids: np.ndarray, codes: np.ndarray, bounds: np.ndarray, byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replaces BYTES by the ids of the bytes of the character in ``codes``; returns ids and moved ``bounds``."""
+    by_bytes = ids == BYTES
+    if not by_bytes.any():
+        return ids, bounds
+    sizes = np.where(by_bytes, _utf8_sizes(codes), 1)
+    data = codes[by_bytes].tobytes().decode("utf-32-le").encode()
+    out = np.repeat(ids, sizes)
+    out[np.repeat(by_bytes, sizes)] = byte_ids[np.frombuffer(data, np.uint8)]
+    return out, np.concatenate([[0], np.cumsum(sizes)])[bounds]
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, seed: int = 0) -> DataFrame:
@@ -253,22 +346,21 @@ def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, seed:
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_path))
     schema = pa.schema({"doc_id": pa.int64(), "sample": pa.int32(), "ids": pa.list_(pa.int32()), "log_probability": pa.float64(), "inclusion": pa.float64()})
 
-    def of_group(group: list[tuple[int | None, str]]) -> pa.RecordBatch:
+    def of_group(group: list[tuple[int | None, str]]) -> Iterator[pa.RecordBatch]:
         texts = [SPACE + text.replace(" ", SPACE) if text else "" for _, text in group]
         split = [UNIT.findall(text) for text in texts]
-        numbers: dict[str, int] = {}
-        placed = [np.array([numbers.setdefault(u, len(numbers)) for u in units], np.int64) for units in split]
-        lattices = Lattices(vocabulary.value, list(numbers))
-        byte_ids = np.array(vocabulary.value.byte_ids, np.int32)
-        columns: list[list] = [[], [], [], [], []]
-        for (doc_id, _), text, units in zip(group, texts, placed):
-            sampler = Sampler(lattices, units, hash((seed, doc_id or 0)))
-            found, following = sampler.draws(count)
-            for number, draw in enumerate(found):
-                inclusion = -np.expm1(-np.exp(min(draw.score - following, 50.0)))
-                for column, value in zip(columns, (doc_id, number, sampler.pieces(draw, text, byte_ids), draw.score, inclusion)):
-                    column.append(value)
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        numbers, units = pd.factorize(np.array([unit for text in split for unit in text], object))
+        lattices = Lattices(vocabulary.value, units)
+        keys = np.array([hash((seed, doc_id or 0)) % 2**64 for doc_id, _ in group], np.uint64)
+        found, following = Sampler(lattices, numbers, np.array([len(text) for text in split]), keys).draws(count)
+        codes, byte_ids = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), np.array(vocabulary.value.byte_ids, np.int32)
+        doc_ids = pa.array([doc_id for doc_id, _ in group], pa.int64())
+        for number, draw in enumerate(found):
+            ids, bounds = _spelled(lattices.ids[draw.choices], codes[draw.places], draw.bounds, byte_ids)
+            inclusion = -np.expm1(-np.exp(np.minimum(draw.scores - following, 50.0)))
+            pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+            columns = [doc_ids, pa.array(np.full(len(group), number, np.int32)), pieces, pa.array(draw.scores), pa.array(inclusion)]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema).filter(pa.array(draw.drawn))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, size = [], 0
@@ -277,10 +369,10 @@ def sample_segmentations(docs: DataFrame, model_path: str, count: int = 2, seed:
                 group.append((doc_id.as_py(), text.as_py()))
                 size += len(group[-1][1])
                 if size >= CHARACTERS_AT_ONCE:
-                    yield of_group(group)
+                    yield from of_group(group)
                     group, size = [], 0
         if group:
-            yield of_group(group)
+            yield from of_group(group)
 
     source = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return source.mapInArrow(of_batches, "doc_id bigint, sample int, ids array<int>, log_probability double, inclusion double")

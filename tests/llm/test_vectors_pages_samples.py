@@ -75,3 +75,32 @@ def test_languages_from_text_declaration_and_host(spark):
     texts = spark.createDataFrame(rows, "id bigint, text string, markup boolean, declared string, host string")
     found = {r["id"]: r["lang"] for r in language.identify(texts, languages, table).collect()}
     assert len(found) == 25 and [found[i] for i in (1, 2, 3, 5)] == ["en", "de", "de", "de"]
+
+
+def test_all_segmentations_of_short_texts_come_out_once(spark):
+    path = token_counts.tokenizer_file("piece_bpe_32k.model")
+    vocabulary = segmentation.Vocabulary.load(path)
+    table = spark.createDataFrame([(1, "the at"), (2, "é日"), (None, "the at"), (3, None)], "doc_id bigint, text string")
+    found = segmentation.sample_segmentations(table, path, count=40).toPandas()
+    assert not found.assign(ids=found.ids.map(tuple)).duplicated(["doc_id", "ids"]).any()
+    for doc_id, text in ((1, " the at"), (2, " é日")):
+        ways = [1] + [0] * len(text)
+        for end in range(1, len(text) + 1):
+            pieces = [text[start:end].replace(" ", segmentation.SPACE) for start in range(end)]
+            ways[end] = sum(ways[start] for start, p in enumerate(pieces) if p in vocabulary.pieces or len(p) == 1)
+        own = found[found.doc_id == doc_id]
+        assert len(own) == min(ways[-1], 40)
+        assert ways[-1] > 40 or math.isclose(np.exp(own.log_probability).sum(), 1)
+    assert [len(ids) for ids in found[found.doc_id == 3].ids] == [0]
+
+
+def test_second_draws_follow_their_chances_without_the_first(spark):
+    path = token_counts.tokenizer_file("piece_bpe_32k.model")
+    table = spark.createDataFrame([(i, "the at") for i in range(4000)], "doc_id bigint, text string")
+    found = segmentation.sample_segmentations(table, path).toPandas()
+    found["ids"] = found.ids.map(tuple)
+    chances = np.exp(found.groupby("ids").log_probability.first())
+    second = found[found["sample"] == 1].ids.value_counts() / 4000
+    for ids, share in second.items():
+        expected = sum(p * chances[ids] / (1 - p) for other, p in chances.items() if other != ids)
+        assert abs(share - expected) < 5 * math.sqrt(expected / 4000) + 0.002
