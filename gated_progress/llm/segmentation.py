@@ -37,7 +37,7 @@ LETTERS = "A-Za-zÀ-ɏ\u0300-\u036f"
 #: No piece reaches beyond such a unit; this is checked for every vocabulary.
 UNIT = re.compile(f"{SPACE}*(?:[{LETTERS}]+|[^{LETTERS}{SPACE}]+)|{SPACE}+")
 #: Characters whose lattices are built together, which bounds a worker's memory.
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 3_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD1342543DE82EF95)
 BYTES = -1
