@@ -6,9 +6,11 @@ by the lines that follow. It is built by prefix doubling: ranks by the first
 Positions of equal rank form an interval of the array with a common prefix of
 ``n`` lines: a repeated run. Positions whose run occurs once drop out at each step.
 
-A run counts from ``min_words`` words on. The shortest run of that size from a
-position has at most as many lines as words, so the number of doublings is
-bounded however long the repeats are; longer repeats are chains of such runs.
+A run counts from ``min_words`` words on. Longer repeats are covered by the
+shortest runs of that size that start at each of their lines and, for the lines
+near their end, by the shortest ones that end at each line. Such a run has at most
+as many lines as words, so the number of doublings is bounded however long the
+repeats are.
 """
 
 from __future__ import annotations
@@ -39,8 +41,12 @@ def _text() -> Column:
     return F.coalesce(F.col("document.text").cast("string"), F.lit(""))
 
 
-def line_runs(text: str, min_words: int) -> tuple[list[int], list[int | None]]:
-    """For each line with words: its id, and how many lines from it on reach ``min_words`` (None: the text ends first)."""
+def line_runs(text: str, min_words: int) -> tuple[list[int], list[int | None], list[int | None]]:
+    """For each line with words: its id, and the fewest and most lines of the runs to look for from it on.
+
+    The fewest are those that reach ``min_words`` (None: the text ends first). Up
+    to the most, the run would be too short without its first line.
+    """
     lines = [line.strip() for line in text.split("\n")]
     lines = [line for line in lines if line]
     sizes = [len(line.split()) for line in lines]
@@ -52,23 +58,25 @@ def line_runs(text: str, min_words: int) -> tuple[list[int], list[int | None]]:
             end += 1
         needs.append(end - start if total >= min_words else None)
         total -= size
-    return [xxh64_intdigest(line.encode()) - 2**63 for line in lines], needs
+    after = [need or len(sizes) - start for start, need in enumerate([*needs[1:], None])]
+    mosts = [need and max(need, most) for need, most in zip(needs, after)]
+    return [xxh64_intdigest(line.encode()) - 2**63 for line in lines], needs, mosts
 
 
 def _lines(keyed: DataFrame, min_words: int) -> DataFrame:
-    """doc, version, at (number among the lines with words), line (id), need."""
+    """doc, version, at (number among the lines with words), line (id), need and most (see line_runs)."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, version, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids, needs = line_runs(text, min_words)
+                ids, needs, mosts = line_runs(text, min_words)
                 columns = [[doc] * len(ids), [version] * len(ids), range(len(ids)), ids]
-                arrays = [pa.array(c, pa.int64()) for c in columns] + [pa.array(needs, pa.int32())]
+                arrays = [pa.array(c, pa.int64()) for c in columns] + [pa.array(c, pa.int32()) for c in (needs, mosts)]
                 if ids:
-                    yield pa.RecordBatch.from_arrays(arrays, ["doc", "version", "at", "line", "need"])
+                    yield pa.RecordBatch.from_arrays(arrays, ["doc", "version", "at", "line", "need", "most"])
 
     source = keyed.select("doc", "version", _text().alias("text"))
-    return stored(source.mapInArrow(of_batches, "doc bigint, version bigint, at bigint, line bigint, need int"))
+    return stored(source.mapInArrow(of_batches, "doc bigint, version bigint, at bigint, line bigint, need int, most int"))
 
 
 def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,7 +84,7 @@ def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
     repeated = positions.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"{k}_") for k in keys])
     ranks = stored(repeated.orderBy(*repeated.columns).withColumn("next_rank", F.monotonically_increasing_id()))
     same = [F.col(k) == F.col(f"{k}_") for k in keys]
-    return stored(positions.join(ranks, same).select(*PLACE, "at", "need", F.col("next_rank").alias("rank")))
+    return stored(positions.join(ranks, same).select(*PLACE, "at", "need", "most", F.col("next_rank").alias("rank")))
 
 
 def _copies(ranked: DataFrame, lines: int) -> DataFrame:
@@ -84,7 +92,8 @@ def _copies(ranked: DataFrame, lines: int) -> DataFrame:
 
     A run is named by the ranks of its first and its last ``lines`` lines, which overlap.
     """
-    due = ranked.where((F.col("need") >= lines) & (F.col("need") < 2 * lines))
+    sizes = F.sequence(F.greatest("need", F.lit(lines)), F.least("most", F.lit(2 * lines - 1)))
+    due = ranked.where((F.col("most") >= lines) & (F.col("need") < 2 * lines)).select(*PLACE, "at", "rank", F.explode(sizes).alias("need"))
     last = ranked.select(*[F.col(c).alias(f"{c}_") for c in (*PLACE, "at")], F.col("rank").alias("last"))
     ends = (F.col("doc") == F.col("doc_")) & (F.col("version") == F.col("version_")) & (F.col("at") + F.col("need") - lines == F.col("at_"))
     runs = due.join(last, ends).select(*PLACE, "at", "need", "rank", "last")
@@ -99,7 +108,7 @@ def repeated_runs(keyed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """doc, version, at, need: every run of at least ``min_words`` words that starts earlier elsewhere too."""
     ranked = _ranked(_lines(keyed, min_words), ["line"]).distinct()
     found, lines = _copies(ranked, 1), 1
-    while (ranked.agg(F.max("need")).first()[0] or 0) >= 2 * lines:
+    while (ranked.agg(F.max("most")).first()[0] or 0) >= 2 * lines:
         ahead = Window.partitionBy(*PLACE).orderBy("at").rangeBetween(lines, lines)
         paired = ranked.withColumn("following", F.max("rank").over(ahead)).where(F.col("following").isNotNull())
         ranked, lines = _ranked(paired, ["rank", "following"]), 2 * lines
