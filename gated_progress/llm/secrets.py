@@ -17,12 +17,24 @@ from gated_progress.llm.documents import read, replace_text
 
 @dataclass(frozen=True)
 class Rule:
-    """What a kind of secret looks like. Matches whose ``group`` has under ``shortest`` characters don't count."""
+    """What a kind of secret looks like. Matches whose ``group`` has under ``shortest`` characters don't count.
+
+    A secret of several lines has its first mark as ``pattern``. It runs to the next
+    match of ``closing`` or, if the text or another such secret comes first, as far as ``body`` fits.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     shortest: int = 1
+    closing: str = ""
+    body: str = ""
+
+
+#: What may stand between the lines of a key: blanks, escaped line breaks, and signs of quotes, comments and joined strings.
+BETWEEN = r"""(?:\\+[nrt]|\+(?=\s)|[\s>#*|"',])++"""
+#: Headers and base64 lines, the last of which may be short.
+KEY_LINES = rf"(?:{BETWEEN}[A-Za-z]+-[A-Za-z-]+:[^\n]*)*(?:{BETWEEN}[A-Za-z0-9+/=]{{16,}}+)*(?:{BETWEEN}[A-Za-z0-9+/=]+(?=[\s\\\"']*(?:\n|\Z)))?"
 
 
 #: The first three are the base kinds: assigned passwords and keys, cloud access keys, long hexadecimal strings.
@@ -35,7 +47,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", shortest=16),
     Rule("hex", r"[0-9a-f]{12,}", shortest=32),  # words hardly ever have 12 such letters in a row
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", closing=r"-----END [A-Z ]*PRIVATE KEY-----", body=KEY_LINES),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]+", shortest=40),
 )
 BASE_KINDS = ("assign", "access", "hex")
@@ -44,18 +56,30 @@ BASE_KINDS = ("assign", "access", "hex")
 class Scanner:
     """Finds the spans of all rules in one pass over a text.
 
-    The automaton tells where a rule completes. As no rule matches across a line
-    break, the match is then taken from that line: the leftmost one behind the
-    rule's last match, if any is left there.
+    The automaton tells where a rule's pattern completes. As no pattern matches
+    across a line break, the match is then taken from that line: the leftmost one
+    behind the rule's last match, if any is left there. Secrets of several lines
+    are followed from there to their end.
     """
 
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
         self.automaton = _compiled(tuple(rule.pattern for rule in rules))
         self.patterns = [re.compile(rule.pattern.encode()) for rule in rules]
+        self.marks = [re.compile(f"(?:{rule.pattern})|(?P<closing>{rule.closing})".encode()) if rule.closing else None for rule in rules]
+        self.bodies = [re.compile(rule.body.encode()) for rule in rules]
         if any(re.compile(rule.pattern).search("\n") for rule in rules):
             raise ValueError("a rule matches a line break")
 
+    def _end(self, number: int, data: bytes, end: int) -> int:
+        """Where the secret ends whose pattern matched up to ``end``."""
+        if not self.marks[number]:
+            return end
+        mark = self.marks[number].search(data, end)
+        if mark and mark["closing"]:
+            return mark.end()
+        return self.bodies[number].match(data, end, mark.start() if mark else len(data)).end()
+
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         """(start, end, kind) in code points, end exclusive, by start and then by the rules' order."""
         data = (text or "").encode("ascii", "replace")  # one byte per code point; no rule accepts a question mark
@@ -70,9 +94,9 @@ class Scanner:
                     if at >= behind[number]:
                         line = data.rfind(b"\n", 0, at) + 1, (data.find(b"\n", at) + 1 or len(data) + 1) - 1
                         match = self.patterns[number].search(data, max(behind[number], line[0]), line[1])
-                        behind[number] = match.end() if match else line[1]
+                        behind[number] = self._end(number, data, match.end()) if match else line[1]
                         if match and len(match[self.rules[number].group]) >= self.rules[number].shortest:
-                            found.append((match.start(), number, match.end()))
+                            found.append((match.start(), number, behind[number]))
         return [(start, end, self.rules[number].kind) for start, number, end in sorted(found)]
 
 
