@@ -56,10 +56,11 @@ def with_rules(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """source, target, weight: links between hosts, weights of a source adding up to 1.
+    """source, target, family, weight, share: links between hosts.
 
     Pages link by absolute addresses in ``href``. A host and its parent domain
-    also link to each other, as they have one owner.
+    also link to each other, as they have one owner (``family``). The weights of
+    a source add up to 1, and so do the shares of its links and those of its family.
     """
     host = _lower(address(F.col("url"), 1)).alias("source")
     links = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1))
@@ -68,9 +69,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     hosts = pages.select(host).unionByName(linked.select(F.col("target").alias("source"))).distinct()
     upward = hosts.select("source", parent.alias("target")).where("target != ''")
     family = upward.unionByName(upward.select(F.col("target").alias("source"), F.col("source").alias("target")))
-    counted = linked.unionByName(family).where("source != '' AND source != target").groupBy("source", "target").count()
-    totals = counted.groupBy(F.col("source").alias("of")).agg(F.sum("count").alias("total"))
-    return counted.join(totals, F.col("source") == F.col("of")).select("source", "target", (F.col("count") / F.col("total")).alias("weight"))
+    both = linked.withColumn("family", F.lit(False)).unionByName(family.withColumn("family", F.lit(True)))
+    counted = both.where("source != '' AND source != target").groupBy("source", "target", "family").count()
+    related = F.sum(F.when(F.col("family"), F.col("count")).otherwise(0)).alias("related")
+    totals = counted.groupBy(F.col("source").alias("of")).agg(F.sum("count").alias("total"), related)
+    kind = F.when(F.col("family"), F.col("related")).otherwise(F.col("total") - F.col("related"))
+    return counted.join(totals, F.col("source") == F.col("of")).select(
+        "source", "target", "family", (F.col("count") / F.col("total")).alias("weight"), (F.col("count") / kind).alias("share")
+    )
 
 
 def host_scores(judged: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,28 +84,32 @@ def host_scores(judged: DataFrame, edges: DataFrame) -> DataFrame:
 
     Seeds are the shares of a host's pages that rules allow and block. Trust
     follows the links; distrust runs against them, to those who link to bad hosts.
+    A host gets the average distrust of what it links to, or that of its family if
+    it is higher, so it matters where its own links lead and not who else links there.
     """
 
     def share(verdict: str) -> Column:
         return F.avg(F.coalesce(F.col("verdict") == verdict, F.lit(False)).cast("double"))
 
     seeds = stored(judged.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad")))
-    backward = edges.groupBy(F.col("target").alias("of")).agg(F.sum("weight").alias("total"))
-    edges = stored(
-        edges.join(backward, F.col("target") == F.col("of")).select("source", "target", "weight", (F.col("weight") / F.col("total")).alias("back"))
-    )
-    scores = seeds.select("host", ((1 - DAMPING) * F.col("good")).alias("trust"), ((1 - DAMPING) * F.col("bad")).alias("distrust"))
+    edges = stored(edges)
     none = F.lit(0.0)
+    own = seeds.select(
+        "host", ((1 - DAMPING) * F.col("good")).alias("trust"), ((1 - DAMPING) * F.col("bad")).alias("distrust"), none.alias("linked"), none.alias("related")
+    )
+    scores = own.select("host", "trust", "distrust")
     for _ in range(STEPS):
         forth = scores.join(edges, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (DAMPING * F.col("trust") * F.col("weight")).alias("trust"), none.alias("distrust")
+            F.col("target").alias("host"), (DAMPING * F.col("trust") * F.col("weight")).alias("trust"),
+            none.alias("distrust"), none.alias("linked"), none.alias("related"),
         )
+        passed = DAMPING * F.col("distrust") * F.col("share")
         back = scores.join(edges, F.col("host") == F.col("target")).select(
-            F.col("source").alias("host"), none.alias("trust"), (DAMPING * F.col("distrust") * F.col("back")).alias("distrust")
+            F.col("source").alias("host"), none.alias("trust"), none.alias("distrust"),
+            F.when(F.col("family"), 0.0).otherwise(passed).alias("linked"), F.when(F.col("family"), passed).otherwise(0.0).alias("related"),
         )
-        own = seeds.select("host", ((1 - DAMPING) * F.col("good")).alias("trust"), ((1 - DAMPING) * F.col("bad")).alias("distrust"))
-        flows = own.unionByName(forth).unionByName(back)
-        scores = stored(flows.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
+        sums = own.unionByName(forth).unionByName(back).groupBy("host").agg(*[F.sum(c).alias(c) for c in own.columns[1:]])
+        scores = stored(sums.select("host", "trust", (F.col("distrust") + F.greatest("linked", "related")).alias("distrust")))
     return scores
 
 
