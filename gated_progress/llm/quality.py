@@ -18,6 +18,12 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: A document must keep at least this share of the characters in its words.
 LEAST_KEPT_PERCENT = 50
+#: A menu has at most this many words for each separator.
+MOST_WORDS_PER_SEPARATOR = 4
+#: Share of a line's characters from which phrases of page furniture make it boilerplate.
+LEAST_BOILERPLATE_PERCENT = 25
+#: Quotations in guillemets, which are no separators then.
+QUOTED = "«[^«»|›•]*»|»[^«»|›•]*«|‹[^‹›|»•]*›|›[^‹›|»•]*‹"
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = (
     "all rights reserved",
@@ -47,16 +53,21 @@ def _solid(text: Column) -> Column:
 def failing_line(line: Column) -> Column:
     """True for a line that is navigation, boilerplate or broken punctuation; never for a blank line.
 
-    - navigation: two or more separators (``|``, ``»``, ``›`` or ``•``) with text around them;
-    - boilerplate: a phrase of page furniture;
+    - navigation: two or more separators (``|``, ``»``, ``›`` or ``•``) with few words around them;
+    - boilerplate: phrases of page furniture make up much of the line;
     - punctuation: over a tenth of the characters are doubled marks such as ``!!`` or ``??``,
       or over a fifth are symbols of markup and code.
     """
     size = F.length(_solid(line))
     doubled = F.length(line) - F.length(F.regexp_replace(line, r"[!?*#=_~]{2,}", ""))
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS + "{}\\^~", ""))
-    navigation = F.regexp_like(line, F.lit(r"[|»›•][^|»›•]*\p{L}[^|»›•]*[|»›•]"))
-    boilerplate = F.regexp_like(line, F.lit("(?i)" + "|".join(BOILERPLATE)))
+    separated = F.regexp_like(line, F.lit(r"[|»›•][^|»›•]*\p{L}[^|»›•]*[|»›•]"))  # the rest is only worked out for such lines
+    separators = F.regexp_count(F.regexp_replace(line, QUOTED, ""), F.lit("[|»›•]"))
+    words = F.regexp_count(line, F.lit(r"[^\s|«»‹›•]+"))
+    navigation = separated & (separators >= 2) & (words <= MOST_WORDS_PER_SEPARATOR * separators)
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    furniture = F.length(line) - F.length(F.regexp_replace(line, phrases, ""))
+    boilerplate = F.regexp_like(line, F.lit(phrases)) & (100 * furniture >= LEAST_BOILERPLATE_PERCENT * size)
     return (size > 0) & ((10 * doubled > size) | (5 * symbols > size) | navigation | boilerplate)
 
 
