@@ -8,7 +8,6 @@ a lost executor costs part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gated_progress.llm import line_dedup, packing, quality, secrets, simhash
 from gated_progress.llm.documents import read
@@ -36,8 +35,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFra
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Assigns documents to padded batches for a byte-level model."""
-    return packing.pack(docs, F.octet_length("text"))
+    """Assigns documents to padded batches by their token counts."""
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

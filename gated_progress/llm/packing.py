@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gated_progress.llm.documents import read, stored
+from gated_progress.llm.token_counts import count_tokens, tokenizer_file
 
 #: Longest row of a batch, in tokens. Longer documents continue in further rows.
 CONTEXT = 8192
@@ -91,6 +92,11 @@ def pack(
     return placed.select("doc_id", "part", "start", "n_tokens", "padded", batch.alias("batch")).unionByName(empty)
 
 
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Batches of ``docs`` by their tokens in the 50k byte-level vocabulary."""
+    return pack(count_tokens(docs, tokenizer_file("byte_bpe_50k.json")), F.col("n_tokens"))
+
+
 def document_batches(spark: SparkSession, location: str) -> DataFrame:
-    """Batches of all documents for a byte-level model, which reads one token per UTF-8 byte."""
-    return pack(read(spark, location, "documents"), F.octet_length("text"))
+    """Batches of all documents."""
+    return pack_tokens(read(spark, location, "documents"))
