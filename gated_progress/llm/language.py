@@ -15,13 +15,13 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gated_progress.llm.documents import read, stored
 from gated_progress.llm.url_trust import address
 
-#: Labelled texts that the trigram model is fitted on.
+#: Labelled texts of each language that the trigram model is fitted on.
 SAMPLE = 4000
 BUCKETS = 1 << 16
 #: Trigrams overlap and repeat, so a text's evidence counts as at most so many independent ones.
@@ -42,9 +42,24 @@ def trigrams(text: str) -> np.ndarray:
     return (data[:-2] * 7919 ^ data[1:-1] * 104729 ^ data[2:] * 1299709) % BUCKETS if len(data) > 2 else data[:0]
 
 
+def _sampled(labelled: DataFrame, sample: int) -> DataFrame:
+    """lang and text of up to ``sample`` different texts for every language there is.
+
+    The texts are chosen by their hashes, which are thinned before they are sorted;
+    only chosen texts are moved.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    marked = usable.select("lang", "text", F.xxhash64("text").alias("mark"))
+    marks = stored(marked.select("lang", "mark").distinct())
+    sizes = marks.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    thinned = marks.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(F.pmod("mark", "n") < 2 * sample)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("mark"), "mark"))
+    chosen = thinned.withColumn("place", place).where(F.col("place") <= sample).select("lang", "mark")
+    return marked.join(F.broadcast(chosen), ["lang", "mark"]).dropDuplicates(["lang", "mark"]).select("lang", "text")
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-likelihood of each trigram bucket for them, from ``sample`` rows of text and lang."""
-    chosen = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).orderBy(F.xxhash64("text"), "lang").limit(sample)
+    """All languages of ``labelled`` (text and lang), and the log-likelihood of each trigram bucket for them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -53,12 +68,14 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarra
                 counts = totals.setdefault(lang.as_py(), np.zeros(BUCKETS, np.int64))
                 counts += np.bincount(trigrams(text.as_py()), minlength=BUCKETS)
         for lang, counts in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([counts])], ["lang", "counts"])
-
-    rows = chosen.select("lang", "text").mapInArrow(count, "lang string, counts array<bigint>").collect()
-    totals: dict[str, np.ndarray] = {}
-    for row in rows:
-        totals[row["lang"]] = totals.get(row["lang"], 0) + np.array(row["counts"])
+            found = counts.nonzero()[0]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts[found])], ["lang", "bucket", "n"])
+
+    counted = _sampled(labelled, sample).mapInArrow(count, "lang string, bucket bigint, n bigint")
+    summed = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()  # BUCKETS rows a language at most
+    totals = {lang: np.zeros(BUCKETS, np.int64) for lang in summed["lang"].unique().to_pylist()}
+    for lang, bucket, n in zip(*(column.to_pylist() for column in summed.columns)):
+        totals[lang][bucket] = n
     languages = sorted(totals)
     if not languages:
         raise ValueError("no labelled texts to learn from")
