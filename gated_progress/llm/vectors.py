@@ -4,7 +4,8 @@ Centres are fitted on a bounded sample by halving it over and over, so lists com
 out even. Every vector goes to the list of its nearest centre and, near a border,
 to those of further centres that are almost as near. A query searches the graph
 of centres for the nearest ones, keeps those within a ratio of the best distance,
-and is compared with all vectors on their lists.
+and is compared with all vectors on their lists. How many lists that takes is
+measured on a sample of the queries, whose true neighbours are found by brute force.
 
 A further coordinate gives all vectors the same length; among such vectors the
 largest inner product is the smallest distance.
@@ -28,7 +29,10 @@ SAMPLE = 16_384
 LIST_SIZE = 256
 COPIES = 4
 COPY_RATIO = 1.15
+#: Fewest lists searched; more are if the sampled queries need them to find RECALL of their neighbours.
 LISTS_SEARCHED = 48
+RECALL = 0.95
+PROBES = 256
 SEARCH_RATIO = 1.6
 #: Vectors compared with a block of queries at once.
 CHUNK = 4096
@@ -78,6 +82,11 @@ class CentreGraph:
         ones not yet followed, until none of the kept ones is left to follow.
         """
         wanted = min(wanted, len(self.centres))
+        if 8 * wanted >= len(self.centres):  # following links would visit nearly all
+            distances = self._distances(points, None)
+            kept = distances.argsort(axis=1)[:, :wanted]
+            whole = np.take_along_axis(distances, kept, 1) + np.square(points).sum(axis=1, keepdims=True)
+            return kept, np.sqrt(np.maximum(whole, 0))
         entry = np.linspace(0, len(self.centres) - 1, wanted).astype(np.int64)
         kept = np.tile(entry, (len(points), 1))
         distances = self._distances(points, kept)
@@ -104,12 +113,13 @@ def _on_lists(vectors: DataFrame, graph, longest: float, lists: int, ratio: floa
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres: CentreGraph = graph.value
+        size = max(1, min(512, 512 * LISTS_SEARCHED // lists))
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
+            for start in range(0, len(batch), size):
+                part = batch.slice(start, size)
                 points = _lifted(np.array(part.column(1).to_pylist()), longest, query)
                 ids, distances = centres.nearest(points, max(lists, 8))
-                near = distances[:, :lists] <= ratio * distances[:, :1]
+                near = (distances[:, :lists] <= ratio * distances[:, :1]) | (ratio == np.inf)
                 row, column = near.nonzero()
                 moved = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row, column]), *moved.columns], ["list", "unit", "vector"])
@@ -125,13 +135,58 @@ def _lifted(points: np.ndarray, longest: float, query: bool) -> np.ndarray:
     return np.hstack([points, np.sqrt(np.maximum(longest**2 - lengths**2, 0))]).astype(np.float32)
 
 
+def _lists_needed(units: DataFrame, posted: DataFrame, searching: DataFrame, graph, longest: float, count: int) -> tuple[int, float]:
+    """How many lists to search, and within which ratio, to find RECALL of the sampled queries' true neighbours."""
+    probes = searching.orderBy(F.xxhash64("unit")).limit(PROBES).collect()
+    if not probes:
+        return LISTS_SEARCHED, SEARCH_RATIO
+    asked = np.array([row["vector"] for row in probes])
+    names = np.array([row["unit"] for row in probes])
+    sent = units.sparkSession.sparkContext.broadcast((asked, names))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, names = sent.value
+        scores, found = np.empty((len(asked), 0)), np.empty((len(asked), 0), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK):
+                part = batch.slice(start, CHUNK)
+                ids = part.column(0).to_numpy()
+                new = asked @ part.column(1).flatten().to_numpy().reshape(len(part), -1).T.astype(np.float64)
+                new[names[:, None] == ids] = -np.inf
+                scores, found = np.hstack([scores, new]), np.hstack([found, np.tile(ids, (len(asked), 1))])
+                best = (-scores).argsort(axis=1)[:, :count]
+                scores, found = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
+        probe = np.repeat(np.arange(len(asked)), found.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(found.ravel()), pa.array(scores.ravel())], ["probe", "near", "score"])
+
+    offered = units.select("unit", "vector").mapInArrow(nearest, "probe bigint, near bigint, score double").where(F.col("score") > float("-inf"))
+    order = Window.partitionBy("probe").orderBy(F.desc("score"), "near")
+    true = offered.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+    on_lists = F.broadcast(true).join(posted.select("unit", "list"), F.col("near") == F.col("unit")).select("probe", "near", "list").collect()
+    if not on_lists:
+        return LISTS_SEARCHED, SEARCH_RATIO
+
+    lists, distances = graph.value.nearest(_lifted(asked, longest, query=True), len(graph.value.centres))
+    places = lists.argsort(axis=1)
+    for ratio in (SEARCH_RATIO, float("inf")):
+        needed: dict[tuple[int, int], float] = {}
+        for probe, near, on in on_lists:
+            place = places[probe, on]
+            reached = place + 1 if ratio == np.inf or distances[probe, place] <= ratio * distances[probe, 0] else np.inf
+            needed[probe, near] = min(reached, needed.get((probe, near), np.inf))
+        enough = sorted(needed.values())[int(np.ceil(RECALL * len(needed))) - 1]
+        if enough < np.inf:
+            break
+    return max(LISTS_SEARCHED, int(enough)), ratio
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """id and vector of the rows that take part: not null, not zero, all components finite."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, list_size: int = LIST_SIZE) -> DataFrame:
     """query_id, rank, vec_id, score: for each query row the ``count`` nearest other rows found.
 
     Both tables have ``id`` and ``vector`` (array<float>), all of one dimension;
@@ -149,7 +204,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
 
     sample = units.orderBy(F.xxhash64("unit")).limit(SAMPLE).select("vector").collect()
     points = _lifted(np.array([row["vector"] for row in sample]), longest, query=False)
-    graph = CentreGraph(balanced_centres(points, max(1, min(n // LIST_SIZE, SAMPLE // 8))))
+    graph = CentreGraph(balanced_centres(points, max(1, min(n // list_size, SAMPLE // 8))))
     graph = vectors.sparkSession.sparkContext.broadcast(graph)
 
     asked = usable(queries).join(units.select(F.col("vector").alias("same"), "unit"), F.col("vector") == F.col("same"))
@@ -160,7 +215,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     chunks = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
     chunks = chunks.withColumnRenamed("list", "of")
     dealt = posted.join(chunks, F.col("list") == F.col("of")).select("list", F.pmod(F.xxhash64("unit"), "chunks").alias("chunk"), "unit", "vector")
-    sought = _on_lists(searching, graph, longest, LISTS_SEARCHED, SEARCH_RATIO, query=True).join(chunks, F.col("list") == F.col("of"))
+    lists, ratio = _lists_needed(units, posted, searching, graph, longest, count)
+    sought = _on_lists(searching, graph, longest, lists, ratio, query=True).join(chunks, F.col("list") == F.col("of"))
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks").cast("bigint") - 1)).alias("chunk")
     sought = sought.select("list", every, "unit", "vector")
 
