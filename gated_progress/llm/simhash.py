@@ -53,14 +53,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A null text counts as empty. Word shingles keep repeats; a text shorter than
     a shingle is one shingle.
     """
+    return _marked(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), shingle_words)
+
+
+def _marked(source: DataFrame, shingle_words: int) -> DataFrame:
+    """``source``, bigint columns and a text at the end, with the text's fingerprint in its place."""
+    names = [*source.columns[:-1], "fingerprint"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
+            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.columns[-1]], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(marks.view(np.int64))], names)
 
-    source = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return source.mapInArrow(of_batches, "doc_id bigint, fingerprint bigint")
+    return source.mapInArrow(of_batches, ", ".join(f"{name} bigint" for name in names))
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -130,6 +135,15 @@ def links(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     return homes.join(visitors, (homes.anchor == visitors.anchor) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
+def _grouped(firsts: DataFrame, max_bits: int) -> DataFrame:
+    """fingerprint, first and component for distinct fingerprints with their ``first``."""
+    groups = connected_components(links(firsts.select("fingerprint"), max_bits))
+    return (
+        firsts.join(groups, firsts.fingerprint == groups.node, "left")
+        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint, component_id: the smallest doc_id reachable over links of at most ``max_bits`` bits.
 
@@ -138,13 +152,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     never name it; a group of such rows alone has a null component_id.
     """
     marked = stored(fingerprints(docs, shingle_words))
-    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(links(firsts.select("fingerprint"), max_bits))
-    named = (
-        firsts.join(groups, firsts.fingerprint == groups.node, "left")
-        .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    )
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = _grouped(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_bits)
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = named.join(smallest, "component").select(F.col("fingerprint").alias("mark"), "component_id")
     return marked.join(classes, marked.fingerprint == classes.mark).select("doc_id", "fingerprint", "component_id")
 
@@ -152,14 +161,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents with one left of each near-duplicate group: that of the smallest doc_id.
 
-    Repeated rows of one document count as copies. Documents without an id
-    cannot be told apart from each other and all stay.
+    Among rows of one doc_id, and in groups without any, a hash of the text
+    decides. Repeated rows of one document count as copies.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    numbered = docs.where(F.col("doc_id").isNotNull())
-    left = numbered.join(kept, numbered.doc_id == kept.kept_id, "left_semi").dropDuplicates(["doc_id"])
-    return left.unionByName(docs.where(F.col("doc_id").isNull()))
+    text = F.col("text").cast("string")
+    version = F.xxhash64(F.coalesce(text, F.lit("")))
+    packed = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("bigint").alias("doc"), version.alias("version"))
+    marked = stored(_marked(docs.select(F.col("doc_id").cast("bigint").alias("doc"), version.alias("version"), text.alias("text")), shingle_words))
+    place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "version")
+    named = _grouped(marked.groupBy("fingerprint").agg(F.min(place).alias("first")), max_bits)
+    kept = named.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.doc").alias("kept_doc"), F.col("first.version").alias("kept_version"))
+    same = F.col("doc").eqNullSafe(F.col("kept_doc")) & (F.col("version") == F.col("kept_version"))
+    left = packed.join(kept, same, "left_semi").dropDuplicates(["doc", "version"])
+    return left.select(*[F.col("document").getField(c).alias(c) for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
