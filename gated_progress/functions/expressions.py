@@ -55,15 +55,20 @@ def strip_blanks(text: Column | str) -> Column:
     return F.regexp_replace(text, _EDGE_BLANKS_PATTERN, "")
 
 
-def whole_json(text: Column | str) -> Column:
-    """The VARIANT of a JSON text, or null if it is invalid or more text follows the value.
+def whole_json(text: Column | str, data_type: str, end: str) -> Column:
+    """The JSON value that makes up ``text``, read as ``data_type``; null if it is invalid or more text follows.
 
-    Parsers stop after the first value. As the first of two array elements, a
-    value with anything behind it either breaks the array or moves the second.
+    A parser stops after the first value. So the text is read as the first of two
+    array elements: anything behind its value breaks the array or moves the second,
+    which is ``end`` (JSON of the same type) with the text's hash in place of ``?``.
+    Of a repeated key in an object that ``data_type`` names by fields, the last value counts.
     """
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
-    alone = (F.try_variant_get(array, "$[1]", "string") == "~end~") & F.variant_get(array, "$[2]", "variant").isNull()
-    return F.when(alone, F.variant_get(array, "$[0]", "variant"))
+    text = F.col(text) if isinstance(text, str) else text
+    before, after = end.split("?")
+    last = F.concat(F.lit(before), F.hex(F.xxhash64(text)), F.lit(after))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), last, F.lit("]")), f"array<{data_type}>", strict)
+    return F.when((F.size(both) == 2) & (F.to_json(F.get(both, F.lit(1))) == last), F.get(both, F.lit(0)))
 
 
 def elapsed_seconds(later: Column | str, earlier: Column | str) -> Column:

@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 
 from gated_progress.functions.expressions import whole_json
 
+
 def parse_state(state_json: Column) -> Column:
-    """MAP<STRING, BOOLEAN> of the boolean entries of a saved state; empty when unreadable."""
-    raw = F.from_json(F.when(whole_json(state_json).isNotNull(), state_json), "map<string, variant>")
-    booleans = F.map_filter(raw, lambda k, v: F.schema_of_variant(v) == "BOOLEAN")
-    typed = F.transform_values(booleans, lambda k, v: F.variant_get(v, "$", "boolean"))
-    return F.coalesce(typed, F.create_map().cast("map<string, boolean>"))
+    """MAP<STRING, BOOLEAN> of the boolean entries of a saved state; empty when unreadable.
+
+    Of an item given more than once, the last entry counts.
+    """
+
+    def last_booleans(entries: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~F.exists(F.slice(entries, at + 2, F.size(entries)), lambda later: later["key"] == entry["key"])
+
+        return F.filter(F.filter(entries, is_last), lambda e: F.schema_of_variant(e["value"]) == "BOOLEAN")
+
+    # As the element of an array, the parsed state is bound to a name and not parsed again for every entry.
+    state = F.array(F.map_entries(whole_json(state_json, "map<string, variant>", '{"?":true}')))
+    boolean = F.get(F.transform(state, last_booleans), F.lit(0))
+    typed = F.transform(boolean, lambda e: F.struct(e["key"], F.variant_get(e["value"], "$", "boolean")))
+    return F.coalesce(F.map_from_entries(typed), F.create_map().cast("map<string, boolean>"))
 
 
 def state_entries(states: DataFrame) -> DataFrame:

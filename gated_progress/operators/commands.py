@@ -44,18 +44,21 @@ def parse_commands(log: DataFrame) -> DataFrame:
     """Type raw command rows: split the JSON body into ``completed`` and ``link``.
 
     A body is valid when it is a JSON object whose ``completed`` is a JSON
-    boolean and whose ``link``, if given, is a string or null. The body is
-    parsed once into a VARIANT, and JSON types are checked on it, so a string
-    "true" or a number never passes as a boolean. Field order, spacing and
-    extra fields do not matter. Invalid rows keep their raw ``body`` and get
-    null ``completed`` and ``link``; ``valid`` tells them apart.
+    boolean and whose ``link``, if given, is a string or null. The two fields are
+    read as VARIANTs, so a string "true" or a number never passes as a boolean.
+    Field order, spacing and extra fields do not matter; of a repeated field the
+    last one counts. Invalid rows keep their raw ``body`` and get null
+    ``completed`` and ``link``; ``valid`` tells them apart.
+
+    Parse before removing copies: a later filter on ``valid`` then stays above
+    the grouping instead of parsing every body once more.
     """
-    parsed = log.withColumn("_v", whole_json("body"))
-    done = F.variant_get("_v", "$.completed", "variant")
-    link = F.variant_get("_v", "$.link", "variant")
-    valid = (F.schema_of_variant(done) == "BOOLEAN") & (
-        link.isNull() | F.schema_of_variant(link).isin("STRING", "VOID")
-    )
+    fields = whole_json("body", "struct<completed: variant, link: variant>", '{"completed":"?"}')
+    parsed = log.withColumn("_v", fields)
+    done, link = F.col("_v.completed"), F.col("_v.link")
+    # An object that repeats a key is no VARIANT and reads as null, but as a link it is still there.
+    no_link = link.isNull() & F.get_json_object("body", "$.link").isNull()
+    valid = (F.schema_of_variant(done) == "BOOLEAN") & (F.schema_of_variant(link).isin("STRING", "VOID") | no_link)
     typed = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
     return typed.select(
         "owner_id",
@@ -63,8 +66,8 @@ def parse_commands(log: DataFrame) -> DataFrame:
         "ts",
         "repo_id",
         "task_id",
-        F.when(F.col("valid"), F.variant_get("_v", "$.completed", "boolean")).alias("completed"),
-        F.when(F.col("valid"), F.variant_get("_v", "$.link", "string")).alias("link"),
+        F.when(F.col("valid"), F.try_variant_get(done, "$", "boolean")).alias("completed"),
+        F.when(F.col("valid"), F.try_variant_get(link, "$", "string")).alias("link"),
         "valid",
         "body",
     )

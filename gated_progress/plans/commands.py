@@ -39,7 +39,7 @@ class CommandReplay:
         log = self.tables.command_log
         if self.cutoff is not None:
             log = log.filter(F.col("ts") <= F.lit(self.cutoff).cast("timestamp_ntz"))
-        return C.parse_commands(C.dedupe_commands(log))
+        return C.dedupe_commands(C.parse_commands(log))
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -66,7 +66,7 @@ def parse_command_log(spark: SparkSession, location: str, quarantine: str | None
     folder under the checkpoint folder by default) and stay in the result with
     ``valid`` false.
     """
-    parsed = C.parse_commands(C.dedupe_commands(read_table(spark, location, "command_log")))
+    parsed = C.dedupe_commands(C.parse_commands(read_table(spark, location, "command_log")))
     quarantine = quarantine or work_location(spark, "command_quarantine")
     C.quarantined_commands(parsed).write.mode("errorifexists").parquet(quarantine)
     return parsed.drop("body")

@@ -1,9 +1,7 @@
-import glob
 import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -12,10 +10,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 build_session = __import__("gated_progress.session", fromlist=["build_session"]).build_session
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     yield build_session("local[8]", 8, "gated_progress_tests", checkpoints=tempfile.mkdtemp(prefix="gp-tests-"))
@@ -24,22 +18,3 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="gp-run-")
-
-
-def duck(location: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(location, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def rows(df, columns=None):
-    columns = columns or df.columns
-    return sorted((tuple(_norm(v) for v in r) for r in df.select(*columns).collect()), key=repr)
-
-
-def _norm(value):
-    if isinstance(value, float):
-        return round(value, 9)
-    return value

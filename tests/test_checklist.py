@@ -3,7 +3,7 @@
 import os
 
 from builders import write_tables
-from conftest import data_dir, rows
+from helpers import data_dir, rows
 from gated_progress.plans import checklist, streams
 from gated_progress.sources.tables import table_path
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import T0, one_repo_plan, write_tables
-from conftest import data_dir
+from helpers import data_dir
 from gated_progress.functions.expressions import elapsed_seconds, whole_json
 from gated_progress.operators.checklist import parse_state
 from gated_progress.plans import catalog, commands, snapshot
@@ -23,11 +23,34 @@ def test_text_behind_a_json_value_makes_it_invalid(spark):
     # Deliberately broken documents beside sound ones.
     texts = ['{"a": true}', ' {"a": true} ', "[]", '{"a": true} x', '{"a": true}}', "1,2", "", "{bad", None]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    rows = frame.select("i", whole_json("t").isNotNull().alias("ok"), parse_state(F.col("t")).alias("state")).orderBy("i").collect()
+    whole = whole_json("t", "map<string, variant>", '{"?":true}').isNotNull() | whole_json("t", "array<string>", '["?"]').isNotNull()
+    rows = frame.select("i", whole.alias("ok"), parse_state(F.col("t")).alias("state")).orderBy("i").collect()
     assert [r["ok"] for r in rows] == [True] * 3 + [False] * 6
     assert [r["state"] for r in rows] == [{"a": True}] * 2 + [{}] * 7
 
 
+def test_repeated_keys_do_not_make_json_invalid(spark, scratch):
+    # Made up for the test: objects that repeat a key, at the top and further inside.
+    bodies = {
+        '{"completed": true, "link": "x", "meta": {"a": 1, "a": 2}}': (True, True, "x"),
+        '{"completed": false, "completed": true, "link": "x", "link": null}': (True, True, None),
+        '{"completed": true, "link": {"a": 1, "a": 2}}': (False, None, None),
+    }
+    states = [(1, '{"a": true, "a": true, "b": true}'), (2, '{"a": true, "a": false}'), (3, '{"a": true, "a": 1}')]
+    stage = '{"id": "s", "id": "s1", "title": "S", "ordering": 1, "note": {"x": 1, "x": 2}, "repositories": []}'
+    location = write_tables(
+        spark, scratch, plan_owners=[(1,)], catalog_templates=default_template(spark), checklist_metadata=[(1, "stages", f"[{stage}]", None)],
+        command_log=[(1, n, T0, "r1", "r1-1", body) for n, body in enumerate(bodies)], checklist_states=states,
+    )
+    parsed = commands.parse_command_log(spark, location).orderBy("seq").collect()
+    assert [(r["valid"], r["completed"], r["link"]) for r in parsed] == list(bodies.values())
+    read = spark.createDataFrame(states, "i int, t string").select("i", parse_state(F.col("t")).alias("state"))
+    assert {r["i"]: r["state"] for r in read.collect()} == {1: {"a": True, "b": True}, 2: {"a": False}, 3: {}}
+    loaded = catalog.load_catalog_documents(spark, location).first()
+    assert (loaded["source"], loaded["stage_count"], loaded["repository_count"]) == ("stored", 1, 0)
+    assert [tuple(r)[:3] for r in catalog.flatten_catalog_documents(spark, location).collect()] == [(1, "stage", "s1")]
+
+
 def test_large_odd_seq_values_survive_the_replay(spark, scratch):
     stages, repos, tasks, progress = one_repo_plan(1, [None, None])
     done = json.dumps({"completed": True, "link": "https://example.org/x"})

@@ -1,7 +1,7 @@
 """The four unlock rules on hand-made plans, including ties and empty owners."""
 
 from builders import T0, one_repo_plan, write_tables
-from conftest import rows
+from helpers import rows
 from gated_progress.plans import snapshot
 
 

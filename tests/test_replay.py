@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import sequential_model as model
 from builders import T0, one_repo_plan, write_tables
-from conftest import data_dir
+from helpers import data_dir
 from gated_progress.plans import commands
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck, rows
+from helpers import data_dir, duck, rows
 from gated_progress.plans import snapshot, snapshot_sql
 
 JOBS = [name.lower()[: -len("_SQL")] for name in dir(snapshot_sql) if name.endswith("_SQL")]
