@@ -8,7 +8,7 @@ checked: a string "true" is not a check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gated_progress.functions.expressions import whole_json
@@ -111,6 +111,24 @@ def apply_toggles(states: DataFrame, toggles: DataFrame) -> DataFrame:
     )
 
 
+def toggle_churn(side_checklist: DataFrame, states: DataFrame, toggles: DataFrame) -> DataFrame:
+    """Per listed item: how often owners checked and unchecked it, and how many owners unchecked it.
+
+    Only toggles that change something count; the first one is compared with the saved state.
+    """
+    items = checklist_items(side_checklist).select("item").filter(F.col("item").isNotNull()).distinct()
+    listed = toggles.dropDuplicates(["owner_id", "seq"]).join(F.broadcast(items), "item", "left_semi")
+    saved = state_entries(states).withColumnRenamed("checked", "saved")
+    before = F.lag("checked").over(Window.partitionBy("owner_id", "item").orderBy("seq"))
+    known = listed.join(saved, ["owner_id", "item"], "left").withColumn("before", F.coalesce(before, "saved", F.lit(False)))
+    counts = known.groupBy("item").agg(
+        F.count_if(F.col("checked") & ~F.col("before")).alias("checks"),
+        F.count_if(~F.col("checked") & F.col("before")).alias("unchecks"),
+        F.count_distinct(F.when(~F.col("checked") & F.col("before"), F.col("owner_id"))).alias("owners"),
+    )
+    return items.join(counts, "item", "left").na.fill(0)
+
+
 def state_documents(states: DataFrame, entries: DataFrame) -> DataFrame:
     """One saved state per owner as compact JSON text: owner_id, state_json.
 

@@ -11,6 +11,13 @@ from gated_progress.operators import gates, progress
 _HIERARCHY = ["stage_order", "stage_id", "repo_order", "repo_id", "task_order", "task_id"]
 
 
+_PROGRESS = "progress: struct<completed: bigint, total: bigint, percent: double>"
+_TASK = "struct<id: string, repository_id: string, title: string, description: string, ordering: int, completed: boolean, enabled: boolean, link: string>"
+_REPOSITORY = f"struct<id: string, stage_id: string, title: string, description: string, ordering: int, tasks: array<{_TASK}>, {_PROGRESS}>"
+#: The stages of a progress summary.
+SUMMARY_STAGES = f"array<struct<id: string, title: string, description: string, ordering: int, repositories: array<{_REPOSITORY}>, {_PROGRESS}>>"
+
+
 def _hierarchy_key() -> F.Column:
     return F.struct(*[F.col(c) for c in _HIERARCHY])
 
@@ -311,9 +318,7 @@ def progress_documents(owners: DataFrame, gated_tasks: DataFrame, repo_metrics:
         .join(overall.select("owner_id", F.col("percent").alias("overall_progress")), "owner_id", "left")
         .select(
             "owner_id",
-            F.coalesce(F.transform("_ss", lambda x: x["v"]), F.array().cast(
-                "array<struct<id:string,title:string,description:string,ordering:int,repositories:array<struct<id:string,stage_id:string,title:string,description:string,ordering:int,tasks:array<struct<id:string,repository_id:string,title:string,description:string,ordering:int,completed:boolean,enabled:boolean,link:string>>,progress:struct<completed:bigint,total:bigint,percent:double>>>,progress:struct<completed:bigint,total:bigint,percent:double>>>"
-            )).alias("stages"),
+            F.coalesce(F.transform("_ss", lambda x: x["v"]), F.array().cast(SUMMARY_STAGES)).alias("stages"),
             F.coalesce("overall_progress", F.lit(0.0)).alias("overall_progress"),
         )
     )
@@ -338,3 +343,23 @@ def progress_summaries(owners: DataFrame, status: DataFrame) -> DataFrame:
         F.aggregate("stages", F.lit(0), in_stage).cast("bigint").alias("task_count"),
         F.to_json(F.struct("stages", "overall_progress"), {"ignoreNullFields": "false"}).alias("document"),
     )
+
+
+def summary_tasks(summaries: DataFrame) -> DataFrame:
+    """The tasks in summary documents (owner_id, document), with the percents of all levels."""
+    parsed = summaries.select("owner_id", F.from_json("document", f"stages {SUMMARY_STAGES}, overall_progress double").alias("summary"))
+    stages = parsed.select("owner_id", F.col("summary.overall_progress").alias("overall_percent"), F.explode("summary.stages").alias("stage"))
+    repos = stages.select("owner_id", "overall_percent", "stage", F.explode("stage.repositories").alias("repo"))
+    tasks = repos.select("owner_id", "overall_percent", "stage", "repo", F.explode("repo.tasks").alias("task"))
+    return tasks.select(
+        "owner_id",
+        F.col("stage.id").alias("stage_id"),
+        F.col("repo.id").alias("repo_id"),
+        F.col("task.id").alias("task_id"),
+        "task.completed",
+        "task.enabled",
+        "task.link",
+        F.col("repo.progress.percent").alias("repo_percent"),
+        F.col("stage.progress.percent").alias("stage_percent"),
+        "overall_percent",
+    )

@@ -22,6 +22,12 @@ def checklist_item_stats(spark: SparkSession, location: str) -> DataFrame:
     return CL.item_stats(t.plan_owners, t.side_checklist, t.checklist_states)
 
 
+def checklist_toggle_churn(spark: SparkSession, location: str) -> DataFrame:
+    """Per item, how often owners check and then uncheck it."""
+    t = Tables(spark, location)
+    return CL.toggle_churn(t.side_checklist, t.checklist_states, t.checklist_toggles)
+
+
 def update_checklist_states(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Apply toggles to the saved states, write the next states snapshot as JSON, return its entries."""
     t = Tables(spark, location)
