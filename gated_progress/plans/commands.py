@@ -58,6 +58,12 @@ class CommandReplay:
     def next_progress(self) -> DataFrame:
         return C.next_progress(self.tables.task_progress, self.replayed)
 
+    def stored(self) -> CommandReplay:
+        """The same replay, with the judged commands written once and read back, for jobs that use them repeatedly."""
+        copy = CommandReplay(self.spark, self.location, self.cutoff, self.rows_per_chunk)
+        copy.replayed = self.spark.read.parquet(write_table(self.replayed, work_location(self.spark, "replay"), "replay"))
+        return copy
+
 
 def parse_command_log(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
     """Typed command log, one row per (owner_id, seq), with invalid bodies quarantined.

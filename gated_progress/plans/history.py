@@ -7,40 +7,33 @@ from pyspark.sql import functions as F
 
 from gated_progress.operators import history, plan
 from gated_progress.plans.commands import CommandReplay
-from gated_progress.session import work_location
-from gated_progress.sources.tables import write_table
 
 
-def _stored_replay(spark: SparkSession, location: str) -> tuple[CommandReplay, DataFrame]:
-    replay = CommandReplay(spark, location)
-    return replay, spark.read.parquet(write_table(replay.replayed.drop("link"), work_location(spark, "replay"), "replay"))
-
-
-def _with_status(spark: SparkSession, location: str) -> tuple[CommandReplay, DataFrame, DataFrame]:
-    """The replay, its stored rows, and the counted tasks as they were before the log."""
-    replay, rows = _stored_replay(spark, location)
+def _with_status(spark: SparkSession, location: str) -> tuple[CommandReplay, DataFrame]:
+    """The stored replay, and the counted tasks as they were before the log."""
+    replay = CommandReplay(spark, location).stored()
     t = replay.tables
-    return replay, rows, plan.task_status(t.plan_stages, t.plan_repositories, t.plan_tasks, t.task_progress)
+    return replay, plan.task_status(t.plan_stages, t.plan_repositories, t.plan_tasks, t.task_progress)
 
 
 def owner_progress_timeline(spark: SparkSession, location: str) -> DataFrame:
     """Counted tasks completed at the end of every day on which an owner had a command accepted."""
-    _, replayed, status = _with_status(spark, location)
-    return history.progress_timeline(replayed, status)
+    replay, status = _with_status(spark, location)
+    return history.progress_timeline(replay.replayed, status)
 
 
 def stage_reach_times(spark: SparkSession, location: str) -> DataFrame:
     """When each owner first reached each stage through the command log."""
-    _, replayed, status = _with_status(spark, location)
-    return history.stage_reach_times(replayed, status)
+    replay, status = _with_status(spark, location)
+    return history.stage_reach_times(replay.replayed, status)
 
 
 def repo_completion_curves(spark: SparkSession, location: str) -> DataFrame:
     """How long each repository takes, counting owners who are still at work on it."""
-    replay, replayed, status = _with_status(spark, location)
-    return history.completion_curves(replayed, status, replay.tables.command_log.agg(F.max("ts").alias("ts")))
+    replay, status = _with_status(spark, location)
+    return history.completion_curves(replay.replayed, status, replay.tables.command_log.agg(F.max("ts").alias("ts")))
 
 
 def owner_retention_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Owners who complete tasks in the months after their first completion, by the month of that."""
-    return history.retention_cohorts(_stored_replay(spark, location)[1])
+    return history.retention_cohorts(CommandReplay(spark, location).stored().replayed)
