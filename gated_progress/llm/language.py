@@ -15,6 +15,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +60,10 @@ def _sampled(labelled: DataFrame, sample: int) -> DataFrame:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """All languages of ``labelled`` (text and lang), and the log-likelihood of each trigram bucket for them."""
+    """All languages of ``labelled`` (text and lang), and the log-likelihood of each trigram bucket for them.
+
+    Without labelled texts there are no languages.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -73,13 +77,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarra
 
     counted = _sampled(labelled, sample).mapInArrow(count, "lang string, bucket bigint, n bigint")
     summed = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()  # BUCKETS rows a language at most
-    totals = {lang: np.zeros(BUCKETS, np.int64) for lang in summed["lang"].unique().to_pylist()}
-    for lang, bucket, n in zip(*(column.to_pylist() for column in summed.columns)):
-        totals[lang][bucket] = n
-    languages = sorted(totals)
-    if not languages:
-        raise ValueError("no labelled texts to learn from")
-    counts = np.array([totals[lang] for lang in languages]) + 0.5
+    languages = sorted(summed["lang"].unique().to_pylist())
+    place = pc.index_in(summed["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts = np.full((len(languages), BUCKETS), 0.5)
+    counts[place, summed["bucket"].to_numpy()] += summed["n"].to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32)
 
 
@@ -135,9 +136,12 @@ def identify(texts: DataFrame, languages: list[str], table: np.ndarray) -> DataF
     ``texts`` has text, markup (boolean: the text is HTML), declared (a language
     code or null) and host. Missing evidence says nothing: a row without text,
     declaration and host gets the commonest language of the corpus. A text has no
-    part in its own host's prior.
+    part in its own host's prior. Columns of ``texts`` named lang or probability give
+    way to the results. Without ``languages`` both results are null.
     """
-    own = [c for c in texts.columns if c not in ("text", "markup", "declared", "host")]
+    own = [c for c in texts.columns if c not in ("text", "markup", "declared", "host", "lang", "probability")]
+    if not languages:
+        return texts.select(*own, F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     host = F.coalesce("host", F.lit(""))
     domain = F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1)
     located = texts.select(

@@ -48,7 +48,7 @@ def best_lengths(counts: np.ndarray, buckets: int) -> list[int]:
 
 
 def pack(
-    docs: DataFrame, length: Column, context: int = CONTEXT, budget: int = BUDGET, buckets: int = BUCKETS
+    docs: DataFrame, length: Column, context: int = CONTEXT, budget: int = BUDGET, buckets: int = BUCKETS, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """doc_id, part, start, n_tokens, padded, batch: where each stretch of a document goes.
 
@@ -56,15 +56,17 @@ def pack(
     cut into parts, so no token is lost. Each part goes to the shortest bucket
     (``padded`` tokens) that holds it, and batches of that bucket are filled to
     ``budget`` padded tokens; only the last one of a bucket may be underfull.
-    Documents without tokens have one row with no bucket and no batch.
+    Documents without tokens have one row with no bucket and no batch. Columns to
+    ``keep``, such as the text, are on a document's first row and null on further ones.
     """
     if budget < context:
         raise ValueError("a batch must hold a row of full context")
     tokens = F.coalesce(length, F.lit(0)).cast("bigint")
-    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), tokens.alias("tokens"))
+    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), tokens.alias("tokens"), *keep)
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(context).cast("bigint"))
-    cut = sized.select("doc_id", "tokens", F.posexplode(starts).alias("part", "start"))
-    parts = stored(cut.select("doc_id", "part", "start", F.least(F.col("tokens") - F.col("start"), F.lit(context)).alias("n_tokens")))
+    cut = sized.select("doc_id", "tokens", *keep, F.posexplode(starts).alias("part", "start"))
+    n_tokens = F.least(F.col("tokens") - F.col("start"), F.lit(context)).alias("n_tokens")
+    parts = stored(cut.select("doc_id", "part", "start", n_tokens, *[F.when(F.col("part") == 0, F.col(c)).alias(c) for c in keep]))
     full = parts.where("n_tokens > 0")
 
     units = F.ceil(F.col("n_tokens") / STEP).cast("int")
@@ -89,12 +91,13 @@ def pack(
     placed = numbered.join(offsets, (F.col("padded") == F.col("of")) & (F.col("shard") == F.col("in")))
     batch = F.floor((F.col("offset") + F.col("row")) / F.floor(F.lit(budget) / F.col("padded"))).cast("bigint")
     empty = parts.where("n_tokens = 0").select("*", F.lit(None).cast("int").alias("padded"), F.lit(None).cast("bigint").alias("batch"))
-    return placed.select("doc_id", "part", "start", "n_tokens", "padded", batch.alias("batch")).unionByName(empty)
+    return placed.select("doc_id", "part", "start", "n_tokens", "padded", batch.alias("batch"), *keep).unionByName(empty)
 
 
-def pack_tokens(docs: DataFrame) -> DataFrame:
-    """Batches of ``docs`` by their tokens in the 50k byte-level vocabulary."""
-    return pack(count_tokens(docs, tokenizer_file("byte_bpe_50k.json")), F.col("n_tokens"))
+def pack_tokens(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """Batches of ``docs`` by their tokens in the 50k byte-level vocabulary, with the documents' texts if wanted."""
+    counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), keep_text=with_text)
+    return pack(counted, F.col("n_tokens"), keep=("text",) if with_text else ())
 
 
 def document_batches(spark: SparkSession, location: str) -> DataFrame:

@@ -85,8 +85,8 @@ class TokenCounter:
         return sum(map(self.counts.__getitem__, UNIT.findall(text)))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
-    """doc_id, n_bytes, n_tokens, over_limit (more than ``limit`` tokens), one row per document row.
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, keep_text: bool = False) -> DataFrame:
+    """doc_id, n_bytes, n_tokens, over_limit (more than ``limit`` tokens) and, if kept, text; one row per document row.
 
     ``tokenizer_path`` names a byte-level BPE in the JSON format of the tokenizers
     library. It is read here and sent to the executors (a few MB, whatever the
@@ -102,11 +102,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
         count = TokenCounter(*sent.value)
         for batch in batches:
             tokens = pa.array([count(text.as_py()) for text in batch.column(2)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), tokens], ["doc_id", "n_bytes", "n_tokens"])
+            columns = {"doc_id": batch.column(0), "n_bytes": batch.column(1), "n_tokens": tokens} | ({"text": batch.column(2)} if keep_text else {})
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     source = docs.select(F.col("doc_id").cast("bigint"), F.octet_length(text).cast("bigint").alias("n_bytes"), text.alias("text"))
-    counted = source.mapInArrow(of_batches, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    counted = source.mapInArrow(of_batches, "doc_id bigint, n_bytes bigint, n_tokens bigint" + (", text string" if keep_text else ""))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

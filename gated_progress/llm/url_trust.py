@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,8 @@ from gated_progress.llm.documents import read, stored
 
 #: Share of a host's score that comes from its neighbours.
 DAMPING = 0.6
-#: What is left out after so many steps is under DAMPING ** STEPS, a fiftieth of the threshold.
-STEPS = 12
+#: Scores are passed on until none changes by more.
+TOLERANCE = 1e-3
 #: A host is blocked if its distrust exceeds its trust by what a host gets of which half the pages are blocked.
 THRESHOLD = (1 - DAMPING) / 2
 
@@ -56,11 +57,12 @@ def with_rules(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """source, target, family, weight, share: links between hosts.
+    """source, target, family, weight, share, links: links between hosts.
 
     Pages link by absolute addresses in ``href``. A host and its parent domain
     also link to each other, as they have one owner (``family``). The weights of
     a source add up to 1, and so do the shares of its links and those of its family.
+    ``links`` is how many links the source has, its family left out.
     """
     host = _lower(address(F.col("url"), 1)).alias("source")
     links = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1))
@@ -70,12 +72,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     upward = hosts.select("source", parent.alias("target")).where("target != ''")
     family = upward.unionByName(upward.select(F.col("target").alias("source"), F.col("source").alias("target")))
     both = linked.withColumn("family", F.lit(False)).unionByName(family.withColumn("family", F.lit(True)))
-    counted = both.where("source != '' AND source != target").groupBy("source", "target", "family").count()
+    counted = stored(both.where("source != '' AND source != target").groupBy("source", "target", "family").count())
     related = F.sum(F.when(F.col("family"), F.col("count")).otherwise(0)).alias("related")
     totals = counted.groupBy(F.col("source").alias("of")).agg(F.sum("count").alias("total"), related)
-    kind = F.when(F.col("family"), F.col("related")).otherwise(F.col("total") - F.col("related"))
+    links = F.col("total") - F.col("related")
+    kind = F.when(F.col("family"), F.col("related")).otherwise(links)
     return counted.join(totals, F.col("source") == F.col("of")).select(
-        "source", "target", "family", (F.col("count") / F.col("total")).alias("weight"), (F.col("count") / kind).alias("share")
+        "source", "target", "family", (F.col("count") / F.col("total")).alias("weight"), (F.col("count") / kind).alias("share"), links.alias("links")
     )
 
 
@@ -86,31 +89,45 @@ def host_scores(judged: DataFrame, edges: DataFrame) -> DataFrame:
     follows the links; distrust runs against them, to those who link to bad hosts.
     A host gets the average distrust of what it links to, or that of its family if
     it is higher, so it matters where its own links lead and not who else links there.
+
+    Trust that others pass on adds up over their links, while distrust is per own
+    link. To be on one scale, the trust received is divided by the number of the host's own
+    links in the end: one link from a trusted host makes up for one bad link, not for twenty.
     """
 
     def share(verdict: str) -> Column:
         return F.avg(F.coalesce(F.col("verdict") == verdict, F.lit(False)).cast("double"))
 
-    seeds = stored(judged.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad")))
+    seeds = judged.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"))
     edges = stored(edges)
-    none = F.lit(0.0)
-    own = seeds.select(
-        "host", ((1 - DAMPING) * F.col("good")).alias("trust"), ((1 - DAMPING) * F.col("bad")).alias("distrust"), none.alias("linked"), none.alias("related")
-    )
+    columns = ["trust", "distrust", "linked", "related", "old_trust", "old_distrust"]
+
+    def rows(df: DataFrame, host: str, **given: Column) -> DataFrame:
+        return df.select(F.col(host).alias("host"), *[given.get(c, F.lit(0.0)).alias(c) for c in columns])
+
+    own = stored(rows(seeds, "host", trust=(1 - DAMPING) * F.col("good"), distrust=(1 - DAMPING) * F.col("bad")))
     scores = own.select("host", "trust", "distrust")
-    for _ in range(STEPS):
-        forth = scores.join(edges, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (DAMPING * F.col("trust") * F.col("weight")).alias("trust"),
-            none.alias("distrust"), none.alias("linked"), none.alias("related"),
-        )
+    while True:
+        forth = scores.join(edges, F.col("host") == F.col("source")).drop("host")
+        back = scores.join(edges, F.col("host") == F.col("target")).drop("host")
         passed = DAMPING * F.col("distrust") * F.col("share")
-        back = scores.join(edges, F.col("host") == F.col("target")).select(
-            F.col("source").alias("host"), none.alias("trust"), none.alias("distrust"),
-            F.when(F.col("family"), 0.0).otherwise(passed).alias("linked"), F.when(F.col("family"), passed).otherwise(0.0).alias("related"),
-        )
-        sums = own.unionByName(forth).unionByName(back).groupBy("host").agg(*[F.sum(c).alias(c) for c in own.columns[1:]])
-        scores = stored(sums.select("host", "trust", (F.col("distrust") + F.greatest("linked", "related")).alias("distrust")))
-    return scores
+        steps = [
+            rows(forth, "target", trust=DAMPING * F.col("trust") * F.col("weight")),
+            rows(back, "source", linked=F.when(F.col("family"), 0.0).otherwise(passed), related=F.when(F.col("family"), passed).otherwise(0.0)),
+            rows(scores, "host", old_trust=F.col("trust"), old_distrust=F.col("distrust")),
+        ]
+        sums = reduce(DataFrame.unionByName, steps, own).groupBy("host").agg(*[F.sum(c).alias(c) for c in columns])
+        moved = stored(sums.withColumn("distrust", F.col("distrust") + F.greatest("linked", "related")))
+        change = F.greatest(F.abs(F.col("trust") - F.col("old_trust")), F.abs(F.col("distrust") - F.col("old_distrust")))
+        scores = moved.select("host", "trust", "distrust")
+        if (moved.agg(F.max(change)).first()[0] or 0.0) <= TOLERANCE:
+            break
+    own_trust = own.select(F.col("host").alias("at"), F.col("trust").alias("own_trust"))
+    links = edges.groupBy(F.col("source").alias("from")).agg(F.max("links").alias("links"))
+    joined = scores.join(own_trust, F.col("host") == F.col("at"), "left").join(links, F.col("host") == F.col("from"), "left")
+    seeded = F.coalesce("own_trust", F.lit(0.0))
+    received = (F.col("trust") - seeded) / F.greatest(F.coalesce("links", F.lit(1)), F.lit(1))
+    return joined.select("host", (seeded + received).alias("trust"), "distrust")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -118,7 +135,7 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Where no rule fits, the page is blocked if its host's distrust exceeds its
     trust by more than the threshold, and allowed otherwise. Pages without a host
-    share the empty host, which has no links.
+    share the empty host, which has no links. An empty table gives an empty result.
     """
     judged = with_rules(pages, rules)
     scores = host_scores(judged, host_edges(pages)).withColumnRenamed("host", "of")
