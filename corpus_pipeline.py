@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, location) and returns documents again, but for the
 last, which says where each document goes. Results are written between stages, so
 a lost executor costs part of one stage.
+
+Null and empty texts fail the first stage. Of repeated rows one stays. An empty table
+gives an empty result, and columns beyond those of documents are carried up to the last stage.
 """
 
 from __future__ import annotations
@@ -35,8 +38,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFra
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Assigns documents to padded batches by their token counts."""
-    return packing.pack_tokens(docs)
+    """Assigns documents to padded batches by their token counts; their texts come along.
+
+    A document that is cut into several rows has its text on the first one.
+    """
+    return packing.pack_tokens(docs, with_text=True)
 
 
 STAGES = [
