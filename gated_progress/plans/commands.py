@@ -58,6 +58,13 @@ class CommandReplay:
     def next_progress(self) -> DataFrame:
         return C.next_progress(self.tables.task_progress, self.replayed)
 
+    def with_typed_log(self, output: str) -> CommandReplay:
+        """The same replay on a typed copy of the log, written now, for jobs that read it repeatedly: each body is parsed once."""
+        copy = CommandReplay(self.spark, self.location, self.cutoff, self.rows_per_chunk)
+        typed = self.parsed.withColumn("body", F.when(~F.col("valid"), F.col("body")))
+        copy.parsed = self.spark.read.parquet(write_table(typed, output, "typed_log"))
+        return copy
+
     def stored(self) -> CommandReplay:
         """The same replay, with the judged commands written once and read back, for jobs that use them repeatedly."""
         copy = CommandReplay(self.spark, self.location, self.cutoff, self.rows_per_chunk)
@@ -100,8 +107,8 @@ def apply_command_log(spark: SparkSession, location: str, output: str | None = N
     The replay is written once and both outputs are derived from the written
     copy, which also cuts the lineage. Only accepted commands change progress.
     """
-    rp = CommandReplay(spark, location)
     output = output or work_location(spark, "apply_command_log")
+    rp = CommandReplay(spark, location).with_typed_log(output)
     replayed = spark.read.parquet(write_table(rp.replayed, output, "replay"))
     write_table(C.quarantined_commands(rp.parsed), output, "quarantine")
     write_table(C.next_progress(read_table(spark, location, "task_progress"), replayed), output, "task_progress")
