@@ -21,7 +21,7 @@ the state that the chunks before it lead to.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from gated_progress.functions.expressions import link_present, whole_json
 from gated_progress.operators import replay_fold
@@ -40,6 +40,17 @@ def dedupe_commands(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["owner_id", "seq"])
 
 
+def split_log(log: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:
+    """(old, rest): each owner's rows before their first one, by seq, whose ts is at or after ``cutoff``, and the others.
+
+    An owner without such a row is old as a whole.
+    """
+    first = log.filter(F.col("ts") >= cutoff).groupBy("owner_id").agg(F.min("seq").alias("_first"))
+    marked = log.join(first, "owner_id", "left")
+    old = F.col("_first").isNull() | (F.col("seq") < F.col("_first"))
+    return marked.filter(old).select(log.columns), marked.filter(~old).select(log.columns)
+
+
 def parse_commands(log: DataFrame) -> DataFrame:
     """Type raw command rows: split the JSON body into ``completed`` and ``link``.
 

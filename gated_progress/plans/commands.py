@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gated_progress.functions.expressions import elapsed_seconds, link_present, strip_blanks
 from gated_progress.operators import commands as C
 from gated_progress.operators import gates, plan
+from gated_progress.operators.matching import closest_ids
 from gated_progress.operators.scans import ROWS_PER_CHUNK, long_logs, running_max_before
 from gated_progress.session import work_location
 from gated_progress.sources.tables import Tables, read_table, write_table
@@ -35,11 +36,14 @@ class CommandReplay:
         return Tables(self.spark, self.location)
 
     @cached_property
-    def parsed(self) -> DataFrame:
+    def log(self) -> DataFrame:
+        """The raw commands to replay; a job that replays only some of them sets its own."""
         log = self.tables.command_log
-        if self.cutoff is not None:
-            log = log.filter(F.col("ts") <= F.lit(self.cutoff).cast("timestamp_ntz"))
-        return C.dedupe_commands(C.parse_commands(log))
+        return log if self.cutoff is None else log.filter(F.col("ts") <= F.lit(self.cutoff).cast("timestamp_ntz"))
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return C.dedupe_commands(C.parse_commands(self.log))
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -51,7 +55,7 @@ class CommandReplay:
 
     @cached_property
     def replayed(self) -> DataFrame:
-        long = long_logs(self.tables.command_log, self.rows_per_chunk)
+        long = long_logs(self.log, self.rows_per_chunk)
         return C.replay(self.commands, self.tasks, None if long.isEmpty() else long)
 
     @cached_property
@@ -61,6 +65,7 @@ class CommandReplay:
     def with_typed_log(self, output: str) -> CommandReplay:
         """The same replay on a typed copy of the log, written now, for jobs that read it repeatedly: each body is parsed once."""
         copy = CommandReplay(self.spark, self.location, self.cutoff, self.rows_per_chunk)
+        copy.log = self.log
         typed = self.parsed.withColumn("body", F.when(~F.col("valid"), F.col("body")))
         copy.parsed = self.spark.read.parquet(write_table(typed, output, "typed_log"))
         return copy
@@ -116,6 +121,55 @@ def apply_command_log(spark: SparkSession, location: str, output: str | None = N
     return spark.read.parquet(verdicts)
 
 
+def archive_command_log(spark: SparkSession, location: str, cutoff: str = "2026-07-01 00:00:00", output: str | None = None) -> DataFrame:
+    """Fold the old part of the log into the stored progress, so that later replays read only the rest.
+
+    An owner's old part ends before their first command, by seq, from ``cutoff``
+    on. Late commands that arrived after that one stay, as the order of arrival
+    decides verdicts. Under ``output`` (a new folder under the checkpoint folder
+    by default) go the archived commands, the rest as the next ``command_log``,
+    both with all copies and invalid bodies, and the next ``task_progress``.
+    Replaying the rest on it gives what replaying the whole log would have
+    given, and a second run archives nothing.
+
+    Returns per owner in the log: archived and remaining (distinct commands),
+    accepted (among the archived) and completed (rows of the next progress).
+    """
+    output = output or work_location(spark, "archive_command_log")
+    log = read_table(spark, location, "command_log")
+    archived, rest = C.split_log(log, F.lit(cutoff).cast("timestamp_ntz"))
+    archived = spark.read.schema(log.schema).parquet(write_table(archived, output, "archived_commands"))
+    rest = spark.read.schema(log.schema).parquet(write_table(rest, output, "command_log"))
+
+    rp = CommandReplay(spark, location)
+    rp.log = archived
+    replayed = spark.read.parquet(write_table(rp.with_typed_log(output).replayed, output, "replay"))
+    progress = write_table(C.next_progress(rp.tables.task_progress, replayed), output, "task_progress")
+
+    def commands(part: DataFrame, old: bool) -> DataFrame:
+        return part.select("owner_id", "seq").distinct().select("owner_id", F.lit(old).alias("old"))
+
+    counts = commands(archived, True).unionByName(commands(rest, False)).groupBy("owner_id")
+    counts = counts.agg(F.count_if("old").alias("archived"), F.count_if(~F.col("old")).alias("remaining"))
+    accepted = replayed.filter(F.col("verdict") == "accepted").groupBy("owner_id").agg(F.count(F.lit(1)).alias("accepted"))
+    completed = spark.read.parquet(progress).filter("completed").groupBy("owner_id").agg(F.count(F.lit(1)).alias("completed"))
+    return counts.join(accepted, "owner_id", "left").join(completed, "owner_id", "left").fillna(0, ["accepted", "completed"])
+
+
+def match_unknown_tasks(spark: SparkSession, location: str) -> DataFrame:
+    """For every unknown task id in valid commands: how many sent it, and the owner's task id that is closest to it.
+
+    Owners without tasks are left out, as nothing can be suggested to them. Only
+    commands with an unknown id have their body parsed.
+    """
+    t = Tables(spark, location)
+    ids = t.plan_tasks.select("owner_id", F.col("id").alias("task_id")).distinct()
+    unknown = t.command_log.join(ids, ["owner_id", "task_id"], "left_anti")
+    valid = C.valid_commands(C.dedupe_commands(C.parse_commands(unknown)))
+    sent = valid.groupBy("owner_id", "task_id").agg(F.count(F.lit(1)).alias("commands"))
+    return closest_ids(sent, ids)
+
+
 def _verdicts_with_invalid(rp: CommandReplay) -> DataFrame:
     invalid = rp.parsed.filter(~F.col("valid")).select("owner_id", "seq", "ts", F.lit("invalid").alias("verdict"))
     return rp.replayed.select("owner_id", "seq", "ts", "verdict").unionByName(invalid)
