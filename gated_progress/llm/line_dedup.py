@@ -27,6 +27,10 @@ from gated_progress.llm.documents import read, replace_text, stored
 
 MIN_WORDS = 50
 PLACE = ["doc", "version"]
+#: A group is hot if it has over one in this many of all rows; so there are always fewer hot groups than this.
+HOT = 1000
+#: Tasks that the rows of a hot group are spread over.
+SALTS = 64
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -79,12 +83,27 @@ def _lines(keyed: DataFrame, min_words: int) -> DataFrame:
     return stored(source.mapInArrow(of_batches, "doc bigint, version bigint, at bigint, line bigint, need int, most int"))
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins positions to their group. ``groups`` has ``keys`` (with _ appended) and ``n``, its number of rows.
+
+    A hot group, such as a passage that a third of the corpus holds, is copied to
+    several tasks, among which its rows are dealt out.
+    """
+    hot = F.col("n") * HOT > (groups.agg(F.sum("n")).first()[0] or 0)
+    marks = groups.where(hot).select(*[F.col(f"{k}_").alias(f"{k}_hot") for k in keys], F.lit(True).alias("hot"))
+    marked = rows.join(F.broadcast(marks), [F.col(k) == F.col(f"{k}_hot") for k in keys], "left")
+    salt = F.when(F.col("hot"), F.pmod(F.xxhash64(*PLACE, "at"), F.lit(SALTS))).otherwise(0).cast("int")
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    same = [F.col(k) == F.col(f"{k}_") for k in [*keys, "salt"]]
+    return marked.withColumn("salt", salt).join(groups.withColumn("salt_", F.explode(salts)), same)
+
+
 def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
     """Positions whose ``keys`` occur more than once, with the rank of their keys in sorted order."""
-    repeated = positions.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"{k}_") for k in keys])
-    ranks = stored(repeated.orderBy(*repeated.columns).withColumn("next_rank", F.monotonically_increasing_id()))
-    same = [F.col(k) == F.col(f"{k}_") for k in keys]
-    return stored(positions.join(ranks, same).select(*PLACE, "at", "need", "most", F.col("next_rank").alias("rank")))
+    names = [F.col(k).alias(f"{k}_") for k in keys]
+    repeated = positions.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranks = stored(repeated.orderBy(*[f"{k}_" for k in keys]).withColumn("next_rank", F.monotonically_increasing_id()))
+    return stored(_with_group(positions, ranks, keys).select(*PLACE, "at", "need", "most", F.col("next_rank").alias("rank")))
 
 
 def _copies(ranked: DataFrame, lines: int) -> DataFrame:
@@ -98,10 +117,10 @@ def _copies(ranked: DataFrame, lines: int) -> DataFrame:
     ends = (F.col("doc") == F.col("doc_")) & (F.col("version") == F.col("version_")) & (F.col("at") + F.col("need") - lines == F.col("at_"))
     runs = due.join(last, ends).select(*PLACE, "at", "need", "rank", "last")
     place = F.struct(*PLACE, "at")
-    firsts = runs.groupBy("need", "rank", "last").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    firsts = firsts.select(F.col("need").alias("need_"), F.col("rank").alias("rank_"), F.col("last").alias("last_"), "first")
-    same = [F.col(c) == F.col(f"{c}_") for c in ("need", "rank", "last")]
-    return runs.join(firsts, same).where(place > F.col("first")).select(*PLACE, "at", "need")
+    keys = ["need", "rank", "last"]
+    names = [F.col(k).alias(f"{k}_") for k in keys]
+    firsts = stored(runs.groupBy(*names).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return _with_group(runs, firsts, keys).where(place > F.col("first")).select(*PLACE, "at", "need")
 
 
 def repeated_runs(keyed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
