@@ -113,14 +113,19 @@ def apply_command_log(spark: SparkSession, location: str, output: str | None = N
     copy, which also cuts the lineage. Only accepted commands change progress.
     """
     output = output or work_location(spark, "apply_command_log")
-    rp = CommandReplay(spark, location).with_typed_log(output)
-    replayed = spark.read.parquet(write_table(rp.replayed, output, "replay"))
-    write_table(C.quarantined_commands(rp.parsed), output, "quarantine")
-    write_table(C.next_progress(read_table(spark, location, "task_progress"), replayed), output, "task_progress")
-    verdicts = write_table(replayed.select("owner_id", "seq", "verdict"), output, "verdicts")
+    verdicts = write_table(write_replay(CommandReplay(spark, location), output).select("owner_id", "seq", "verdict"), output, "verdicts")
     return spark.read.parquet(verdicts)
 
 
+def write_replay(rp: CommandReplay, output: str) -> DataFrame:
+    """Write the judged commands, the ``quarantine`` of invalid bodies and the next ``task_progress``; return the first."""
+    typed = rp.with_typed_log(output)
+    replayed = rp.spark.read.parquet(write_table(typed.replayed, output, "replay"))
+    write_table(C.quarantined_commands(typed.parsed), output, "quarantine")
+    write_table(C.next_progress(rp.tables.task_progress, replayed), output, "task_progress")
+    return replayed
+
+
 def archive_command_log(spark: SparkSession, location: str, cutoff: str = "2026-07-01 00:00:00", output: str | None = None) -> DataFrame:
     """Fold the old part of the log into the stored progress, so that later replays read only the rest.
 
