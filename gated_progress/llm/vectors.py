@@ -7,26 +7,34 @@ of centres for the nearest ones, keeps those within a ratio of the best distance
 and is compared with all vectors on their lists. How many lists that takes is
 measured on a sample of the queries, whose true neighbours are found by brute force.
 
+A sample of bounded size gives a bounded number of lists. In large tables each list
+is therefore cut into parts around centres of its own, fitted where the list lies. The
+parts stay equally long however large the table is, and take the place of the lists.
+
 A further coordinate gives all vectors the same length; among such vectors the
 largest inner product is the smallest distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gated_progress.llm.documents import read, stored
 
 #: Vectors that the centres are fitted on; every vector is indexed.
 SAMPLE = 16_384
-#: Vectors aimed at per list. Above SAMPLE / 8 lists, lists grow with the data instead.
+#: Vectors aimed at per list. Where that takes over SAMPLE / 8 lists, they are cut into parts of this size.
 LIST_SIZE = 256
+#: Sampled vectors that the centre of a list or part is fitted on.
+PER_CENTRE = 8
+#: Part p of list l is list l * PARTS + p.
+PARTS = 1 << 32
 COPIES = 4
 COPY_RATIO = 1.15
 #: Fewest lists searched; more are if the sampled queries need them to find RECALL of their neighbours.
@@ -135,13 +143,69 @@ def _lifted(points: np.ndarray, longest: float, query: bool) -> np.ndarray:
     return np.hstack([points, np.sqrt(np.maximum(longest**2 - lengths**2, 0))]).astype(np.float32)
 
 
-def _lists_needed(units: DataFrame, posted: DataFrame, searching: DataFrame, graph, longest: float, count: int) -> tuple[int, float]:
-    """How many lists to search, and within which ratio, to find RECALL of the sampled queries' true neighbours."""
-    probes = searching.orderBy(F.xxhash64("unit")).limit(PROBES).collect()
-    if not probes:
-        return LISTS_SEARCHED, SEARCH_RATIO
-    asked = np.array([row["vector"] for row in probes])
-    names = np.array([row["unit"] for row in probes])
+def _parts_of_lists(posted: DataFrame, graph, longest: float, list_size: int) -> DataFrame:
+    """list, part, centre: centres within each list, one for about ``list_size`` of its vectors."""
+    sampled = posted.where(F.pmod(F.xxhash64("unit"), F.lit(max(1, list_size // PER_CENTRE))) == 0)
+    every = posted.sparkSession.range(len(graph.value.centres)).withColumnRenamed("id", "list")
+
+    def fit(key: tuple, members: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
+        centres = graph.value.centres[[key[0]]]
+        if len(members):
+            points = _lifted(np.stack(members.sort_values("unit")["vector"].to_numpy()), longest, query=False)
+            centres = balanced_centres(points, max(1, len(points) // PER_CENTRE))
+        return pd.DataFrame({"list": key[0], "part": range(len(centres)), "centre": list(centres)})
+
+    return sampled.groupBy("list").cogroup(every.groupBy("list")).applyInPandas(fit, "list bigint, part bigint, centre array<float>")
+
+
+def _on_parts(listed: DataFrame, parts: DataFrame, longest: float, wanted: int, ratio: float, query: bool) -> DataFrame:
+    """list, unit, vector, distance: vectors on lists moved to the ``wanted`` nearest parts of all their lists.
+
+    Only parts within ``ratio`` of the nearest count. A list's vectors are dealt to several tasks.
+    """
+    chunks = _chunks(listed)
+    dealt = listed.join(chunks, F.col("list") == F.col("of")).select("list", _chunk(), "unit", "vector")
+    centres = parts.join(chunks, F.col("list") == F.col("of")).select("list", _every_chunk(), "part", "centre")
+
+    def nearest(key: tuple, vectors: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"list": [], "unit": [], "vector": [], "distance": []})]
+        centres = np.stack(parts["centre"].to_numpy())
+        for start in range(0, len(vectors), 512):
+            some = vectors.iloc[start : start + 512]
+            points = _lifted(np.stack(some["vector"].to_numpy()), longest, query)
+            squares = np.square(points).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1) - 2 * points @ centres.T
+            distances = np.sqrt(np.maximum(squares, 0))
+            best = distances.argsort(axis=1, kind="stable")[:, :wanted]
+            distances = np.take_along_axis(distances, best, 1)
+            row, column = ((distances <= ratio * distances[:, :1]) | (ratio == np.inf)).nonzero()
+            names = key[0] * PARTS + parts["part"].to_numpy()[best[row, column]]
+            moved = some.iloc[row]
+            found.append(pd.DataFrame({"list": names, "unit": moved["unit"].to_numpy(), "vector": moved["vector"].to_numpy(), "distance": distances[row, column]}))
+        return pd.concat(found[1:] or found)
+
+    offered = dealt.groupBy("list", "chunk").cogroup(centres.groupBy("list", "chunk"))
+    offered = offered.applyInPandas(nearest, "list bigint, unit bigint, vector array<float>, distance double")
+    of_unit = Window.partitionBy("unit")
+    offered = offered.withColumn("place", F.row_number().over(of_unit.orderBy("distance", "list"))).where(F.col("place") <= wanted)
+    near = offered.withColumn("least", F.min("distance").over(of_unit))
+    return near.where((F.col("distance") <= F.col("least") * ratio) | F.lit(ratio == float("inf"))).drop("place", "least")
+
+
+def _chunks(listed: DataFrame) -> DataFrame:
+    """of, chunks: how many chunks of about CHUNK vectors each list has."""
+    return listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks")).withColumnRenamed("list", "of")
+
+
+def _chunk() -> Column:
+    return F.pmod(F.xxhash64("unit"), "chunks").alias("chunk")
+
+
+def _every_chunk() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks").cast("bigint") - 1)).alias("chunk")
+
+
+def _true_neighbours(units: DataFrame, asked: np.ndarray, names: np.ndarray, count: int) -> DataFrame:
+    """probe (place in ``asked``) and near: the ``count`` nearest other vectors, by comparing all."""
     sent = units.sparkSession.sparkContext.broadcast((asked, names))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +225,16 @@ def _lists_needed(units: DataFrame, posted: DataFrame, searching: DataFrame, gra
 
     offered = units.select("unit", "vector").mapInArrow(nearest, "probe bigint, near bigint, score double").where(F.col("score") > float("-inf"))
     order = Window.partitionBy("probe").orderBy(F.desc("score"), "near")
-    true = offered.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+    return offered.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+
+
+def _enough(places: Collection[float], recall: float) -> float:
+    """The place up to which ``recall`` of the neighbours are found, given the first place of each."""
+    return sorted(places)[int(np.ceil(recall * len(places))) - 1]
+
+
+def _lists_needed(true: DataFrame, posted: DataFrame, asked: np.ndarray, graph, longest: float, recall: float = RECALL) -> tuple[int, float]:
+    """How many lists to search, and within which ratio, to find ``recall`` of the sampled queries' true neighbours."""
     on_lists = F.broadcast(true).join(posted.select("unit", "list"), F.col("near") == F.col("unit")).select("probe", "near", "list").collect()
     if not on_lists:
         return LISTS_SEARCHED, SEARCH_RATIO
@@ -174,12 +247,28 @@ def _lists_needed(units: DataFrame, posted: DataFrame, searching: DataFrame, gra
             place = places[probe, on]
             reached = place + 1 if ratio == np.inf or distances[probe, place] <= ratio * distances[probe, 0] else np.inf
             needed[probe, near] = min(reached, needed.get((probe, near), np.inf))
-        enough = sorted(needed.values())[int(np.ceil(RECALL * len(needed))) - 1]
+        enough = _enough(needed.values(), recall)
         if enough < np.inf:
             break
     return max(LISTS_SEARCHED, int(enough)), ratio
 
 
+def _parts_needed(true: DataFrame, posted: DataFrame, offered: DataFrame) -> tuple[int, float]:
+    """The same for parts; ``offered`` has all parts of the lists searched for each probe, with their distances."""
+    of_probe = Window.partitionBy("unit")
+    place = F.row_number().over(of_probe.orderBy("distance", "list")).alias("place")
+    close = (F.col("distance") <= SEARCH_RATIO * F.min("distance").over(of_probe)).alias("close")
+    ranked = offered.select(F.col("unit").alias("probe"), "list", place, close)
+    held = posted.select("unit", "list").join(F.broadcast(true), F.col("near") == F.col("unit")).select("probe", "near", "list")
+    first = held.join(ranked, ["probe", "list"], "left").groupBy("probe", "near").agg(F.min(F.when(F.col("close"), F.col("place"))), F.min("place"))
+    places = np.array([row[2:] for row in first.collect()], float).reshape(-1, 2)
+    places[np.isnan(places)] = np.inf
+    for ratio, of_ratio in zip((SEARCH_RATIO, float("inf")), places.T):
+        if len(places) and (enough := _enough(of_ratio, RECALL)) < np.inf:
+            return max(LISTS_SEARCHED, int(enough)), ratio
+    return np.iinfo(np.int32).max, float("inf")
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """id and vector of the rows that take part: not null, not zero, all components finite."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -204,21 +293,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     sample = units.orderBy(F.xxhash64("unit")).limit(SAMPLE).select("vector").collect()
     points = _lifted(np.array([row["vector"] for row in sample]), longest, query=False)
-    graph = CentreGraph(balanced_centres(points, max(1, min(n // list_size, SAMPLE // 8))))
+    graph = CentreGraph(balanced_centres(points, max(1, min(n // list_size, SAMPLE // PER_CENTRE))))
     graph = vectors.sparkSession.sparkContext.broadcast(graph)
 
     asked = usable(queries).join(units.select(F.col("vector").alias("same"), "unit"), F.col("vector") == F.col("same"))
     asked = stored(asked.select("id", "unit"))
     searching = units.join(asked.select("unit").distinct(), "unit", "left_semi")
 
+    probes = searching.orderBy(F.xxhash64("unit")).limit(PROBES).collect()
+    if not probes:
+        return vectors.sparkSession.createDataFrame([], schema)
+    probed = np.array([row["vector"] for row in probes])
+    true = _true_neighbours(units, probed, np.array([row["unit"] for row in probes]), count)
+
     posted = stored(_on_lists(units, graph, longest, COPIES, COPY_RATIO, query=False))
-    chunks = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
-    chunks = chunks.withColumnRenamed("list", "of")
-    dealt = posted.join(chunks, F.col("list") == F.col("of")).select("list", F.pmod(F.xxhash64("unit"), "chunks").alias("chunk"), "unit", "vector")
-    lists, ratio = _lists_needed(units, posted, searching, graph, longest, count)
-    sought = _on_lists(searching, graph, longest, lists, ratio, query=True).join(chunks, F.col("list") == F.col("of"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks").cast("bigint") - 1)).alias("chunk")
-    sought = sought.select("list", every, "unit", "vector")
+    if n // list_size <= SAMPLE // PER_CENTRE:
+        lists, ratio = _lists_needed(true, posted, probed, graph, longest)
+        sought = _on_lists(searching, graph, longest, lists, ratio, query=True)
+    else:
+        true, parts = stored(true), stored(_parts_of_lists(posted, graph, longest, list_size))
+        posted = stored(_on_parts(posted, parts, longest, COPIES, COPY_RATIO, query=False))
+        whole = posted.select(F.floor(F.col("list") / PARTS).alias("list"), "unit").distinct()
+        lists, ratio = _lists_needed(true, whole, probed, graph, longest, recall=(1 + RECALL) / 2)
+        numbered = vectors.sparkSession.createDataFrame([(i, row["vector"]) for i, row in enumerate(probes)], "unit bigint, vector array<float>")
+        offered = _on_parts(_on_lists(numbered, graph, longest, lists, ratio, query=True), parts, longest, np.iinfo(np.int32).max, float("inf"), query=True)
+        wanted, part_ratio = _parts_needed(true, posted, offered)
+        sought = _on_parts(_on_lists(searching, graph, longest, lists, ratio, query=True), parts, longest, wanted, part_ratio, query=True)
+    chunks = _chunks(posted)
+    dealt = posted.join(chunks, F.col("list") == F.col("of")).select("list", _chunk(), "unit", "vector")
+    sought = sought.join(chunks, F.col("list") == F.col("of")).select("list", _every_chunk(), "unit", "vector")
 
     def compare(lists: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         lists = lists.sort_values("unit")
