@@ -127,12 +127,14 @@ def _placed(marks: DataFrame, max_bits: int, homes: bool) -> DataFrame:
 def links(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits, each once.
 
-    ``marks`` has one bigint column of distinct fingerprints.
+    ``marks`` has one bigint column of distinct fingerprints. Visitors are many
+    times as many as fingerprints, which Spark's size estimates don't show, so
+    the join is told to sort both sides instead of sending one to every executor.
     """
     homes = _placed(marks, max_bits, homes=True).select("anchor", F.col("mark").alias("a"))
     visitors = _placed(marks, max_bits, homes=False).select("anchor", F.col("mark").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return homes.join(visitors, (homes.anchor == visitors.anchor) & (F.col("a") < F.col("b")) & close).select("a", "b")
+    return homes.join(visitors.hint("merge"), (homes.anchor == visitors.anchor) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def _grouped(firsts: DataFrame, max_bits: int) -> DataFrame:
