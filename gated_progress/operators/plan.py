@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gated_progress.sources.tables import sorted_join
+
 
 def _first_per_key(df: DataFrame, tie_columns: list[str]) -> DataFrame:
     """One row per (owner_id, id): lowest ordering, then smallest title, nulls last.
@@ -122,4 +124,4 @@ def task_status(stages: DataFrame, repositories: DataFrame, tasks: DataFrame, pr
     ]
     if with_descriptions:
         cols += ["stage_description", "repo_description", "task_description"]
-    return status.select(*cols)
+    return sorted_join(status.select(*cols))
