@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gated_progress.functions.expressions import count_label, percent, percent_label
 from gated_progress.operators import gates, progress
+from gated_progress.sources.tables import sorted_join
 
 _HIERARCHY = ["stage_order", "stage_id", "repo_order", "repo_id", "task_order", "task_id"]
 
@@ -45,7 +46,7 @@ def resolve_selections(owners: DataFrame, selections: DataFrame, repo_metrics: D
     return (
         owners.select("owner_id")
         .join(first_repositories_per_owner(repo_metrics), "owner_id", "inner")
-        .join(chosen, "owner_id", "left")
+        .join(sorted_join(chosen), "owner_id", "left")
         .select(
             "owner_id",
             F.coalesce("_sel", "first_repo_id").alias("repo_id"),
