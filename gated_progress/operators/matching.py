@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gated_progress.functions.expressions import strip_blanks
+from gated_progress.sources.tables import sorted_join
 
 #: Task ids that are compared with a sent id at once.
 BLOCK = 1000
@@ -34,6 +35,6 @@ def closest_ids(sent: DataFrame, ids: DataFrame, block: int = BLOCK) -> DataFram
         .agg(F.collect_list(F.struct(F.col("task_id").alias("id"), loose_id("task_id").alias("loose"))).alias("_ids"))
     )
     distances = F.transform("_ids", lambda known: F.struct(F.levenshtein(F.col("_loose"), known["loose"]).alias("distance"), known["id"].alias("id")))
-    nearest = sent.withColumn("_loose", loose_id("task_id")).join(packed, "owner_id").select(*sent.columns, F.array_min(distances).alias("_nearest"))
+    nearest = sent.withColumn("_loose", loose_id("task_id")).join(sorted_join(packed), "owner_id").select(*sent.columns, F.array_min(distances).alias("_nearest"))
     best = nearest.groupBy(*sent.columns).agg(F.min("_nearest").alias("_nearest"))
     return best.select(*sent.columns, F.col("_nearest.id").alias("suggested_id"), F.col("_nearest.distance").alias("distance"))
