@@ -1,9 +1,9 @@
-"""Plans of joins whose tables are far larger than their files."""
+"""Plans of joins whose tables are far larger than their files, and of jobs that read a long log."""
 
 import pytest
 
 from builders import one_repo_plan, write_tables
-from gated_progress.plans import catalog, snapshot
+from gated_progress.plans import catalog, commands, snapshot
 
 
 def planned(df) -> str:
@@ -20,3 +20,8 @@ def small(spark, scratch):
 @pytest.mark.parametrize("job", [snapshot.task_status, snapshot.ordered_tasks, snapshot.owner_dashboard, snapshot.links_by_stage, snapshot.selection_cards, catalog.audit_plan_tables])
 def test_plan_tables_are_not_broadcast_for_their_small_files(spark, small, job):
     assert "Broadcast" not in planned(job(spark, small))
+
+
+def test_replay_reads_the_log_once(spark, small):
+    scans = [line for line in planned(commands.CommandReplay(spark, small).replayed).splitlines() if "FileScan" in line and "body#" in line]
+    assert len(scans) == 1
