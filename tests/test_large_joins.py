@@ -3,7 +3,8 @@
 import pytest
 
 from builders import one_repo_plan, write_tables
-from gated_progress.plans import catalog, commands, snapshot
+from gated_progress.plans import catalog, commands, models, snapshot
+from helpers import data_dir
 
 
 def planned(df) -> str:
@@ -25,3 +26,7 @@ def test_plan_tables_are_not_broadcast_for_their_small_files(spark, small, job):
 def test_replay_reads_the_log_once(spark, small):
     scans = [line for line in planned(commands.CommandReplay(spark, small).replayed).splitlines() if "FileScan" in line and "body#" in line]
     assert len(scans) == 1
+
+
+def test_link_scores_come_from_stored_features(spark):
+    assert "body#" not in planned(models.link_spam_detector(spark, data_dir("sf0.001")))
