@@ -11,7 +11,7 @@ from gated_progress.plans.commands import CommandReplay
 
 def _with_status(spark: SparkSession, location: str) -> tuple[CommandReplay, DataFrame]:
     """The stored replay, and the counted tasks as they were before the log."""
-    replay = CommandReplay(spark, location).stored()
+    replay = CommandReplay(spark, location, links=False).stored()
     t = replay.tables
     return replay, plan.task_status(t.plan_stages, t.plan_repositories, t.plan_tasks, t.task_progress)
 

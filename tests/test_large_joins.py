@@ -3,7 +3,8 @@
 import pytest
 
 from builders import one_repo_plan, write_tables
-from gated_progress.plans import catalog, commands, models, snapshot
+from gated_progress.operators import commands as C
+from gated_progress.plans import catalog, commands, history, models, snapshot
 from helpers import data_dir
 
 
@@ -28,5 +29,26 @@ def test_replay_reads_the_log_once(spark, small):
     assert len(scans) == 1
 
 
+@pytest.fixture
+def replays(monkeypatch):
+    """Gets the replays that a job makes."""
+    made, replay = [], C.replay
+    monkeypatch.setattr(C, "replay", lambda *args: made.append(replay(*args)) or made[-1])
+    return made
+
+
+@pytest.mark.parametrize(
+    ("job", "links"),
+    [
+        (history.repo_completion_curves, False),
+    ],
+)
+def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
+    job(spark, small)
+    assert replays and all(("link" in replay.columns) == links for replay in replays)
+    # The only join is that of tasks and their progress.
+    assert all(replay._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1 for replay in replays)
+
+
 def test_link_scores_come_from_stored_features(spark):
     assert "body#" not in planned(models.link_spam_detector(spark, data_dir("sf0.001")))
