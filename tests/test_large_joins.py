@@ -41,6 +41,7 @@ def replays(monkeypatch):
     ("job", "links"),
     [
         (history.repo_completion_curves, False),
+        (history.stage_reach_times, False),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
