@@ -36,4 +36,4 @@ def repo_completion_curves(spark: SparkSession, location: str) -> DataFrame:
 
 def owner_retention_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Owners who complete tasks in the months after their first completion, by the month of that."""
-    return history.retention_cohorts(CommandReplay(spark, location).stored().replayed)
+    return history.retention_cohorts(CommandReplay(spark, location, links=False).stored().replayed)
