@@ -44,6 +44,7 @@ def replays(monkeypatch):
         (history.stage_reach_times, False),
         (history.owner_retention_cohorts, False),
         (models.owner_period_panel, False),
+        (models.task_duration_model, True),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
