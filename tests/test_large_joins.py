@@ -46,6 +46,7 @@ def replays(monkeypatch):
         (models.owner_period_panel, False),
         (models.task_duration_model, True),
         (commands.owner_activity_daily, False),
+        (commands.stalled_owners, True),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
