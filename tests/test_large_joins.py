@@ -47,6 +47,7 @@ def replays(monkeypatch):
         (models.task_duration_model, True),
         (commands.owner_activity_daily, False),
         (commands.stalled_owners, True),
+        (commands.progress_change_feed, True),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
