@@ -49,6 +49,7 @@ def replays(monkeypatch):
         (commands.stalled_owners, True),
         (commands.progress_change_feed, True),
         (commands.rejection_hotspots, False),
+        (history.owner_progress_timeline, False),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
