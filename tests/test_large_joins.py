@@ -50,6 +50,7 @@ def replays(monkeypatch):
         (commands.progress_change_feed, True),
         (commands.rejection_hotspots, False),
         (history.owner_progress_timeline, False),
+        (commands.apply_command_log, True),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
