@@ -52,6 +52,7 @@ def replays(monkeypatch):
         (history.owner_progress_timeline, False),
         (commands.apply_command_log, True),
         (commands.reopen_churn, False),
+        (commands.repo_completion_times, False),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
