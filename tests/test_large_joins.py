@@ -54,6 +54,7 @@ def replays(monkeypatch):
         (commands.reopen_churn, False),
         (commands.repo_completion_times, False),
         (commands.archive_command_log, True),
+        (commands.progress_as_of_time, True),
     ],
 )
 def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, replays, job, links):
