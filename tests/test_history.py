@@ -1,10 +1,13 @@
 """Jobs over time equal a model that applies one command after another."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from helpers import data_dir
@@ -46,10 +49,26 @@ class Walk:
             yield ts, task, done, state
 
 
+# Made up for the tests: an owner who reaches the second stage during the log, which may be true of nobody else.
+CLIMBER = {
+    "plan_stages": [{"owner_id": 77, "id": f"s{n}", "title": f"Stage {n}", "ordering": n} for n in (1, 2)],
+    "plan_repositories": [{"owner_id": 77, "id": f"r{n}", "stage_id": f"s{n}", "title": f"Repo {n}", "ordering": 1} for n in (1, 2)],
+    "plan_tasks": [{"owner_id": 77, "id": f"r{n}-1", "repository_id": f"r{n}", "title": f"Task {n}", "ordering": 1} for n in (1, 2)],
+    "task_progress": [],
+    "command_log": [
+        {"owner_id": 77, "seq": 1, "ts": dt.datetime(2026, 3, 1), "repo_id": "r1", "task_id": "r1-1", "body": '{"completed": true, "link": "x"}'}
+    ],
+}
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def walked(request):
-    location = data_dir(request.param)
-    return location, Walk(location)
+def walked(request, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("walked") / request.param
+    folder.mkdir()
+    for name, added in CLIMBER.items():
+        table = pq.read_table(f"{data_dir(request.param)}/{name}.parquet")
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)]), folder / f"{name}.parquet")
+    return str(folder), Walk(str(folder))
 
 
 def test_timeline(spark, walked):
