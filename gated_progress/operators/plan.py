@@ -22,16 +22,18 @@ def _first_per_key(df: DataFrame, tie_columns: list[str]) -> DataFrame:
 
     ``min`` over a struct is an ordinary aggregate, so duplicates collapse in a
     map-side partial aggregation before the shuffle; a hot owner never lands
-    in one task as raw rows.
+    in one task as raw rows. Columns that rank are read back from the struct, so
+    that each travels once.
     """
-    rank = [F.col("ordering"), F.col("title").isNull(), F.col("title")]
+    rank = [F.col("ordering")]
+    for name in ("title", *tie_columns):
+        rank += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
     # Descriptions can be thousands of characters: they never rank, and they are
     # only carried through the shuffle when the caller asks for them.
-    for name in tie_columns:
-        rank += [F.col(name).isNull(), F.col(name)]
-    payload = [c for c in df.columns if c not in ("owner_id", "id")]
-    best = F.min(F.struct(F.struct(*rank).alias("rank"), *[F.col(c) for c in payload])).alias("best")
-    return df.groupBy("owner_id", "id").agg(best).select("owner_id", "id", *[F.col(f"best.{c}").alias(c) for c in payload])
+    columns = [c for c in df.columns if c not in ("owner_id", "id")]
+    payload = [F.col(c) for c in columns if c not in ("ordering", "title", *tie_columns)]
+    best = F.min(F.struct(*rank, *payload)).alias("best")
+    return df.groupBy("owner_id", "id").agg(best).select("owner_id", "id", *[F.col(f"best.{c}").alias(c) for c in columns])
 
 
 def first_stages(stages: DataFrame, with_description: bool = True) -> DataFrame:

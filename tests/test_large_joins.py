@@ -4,6 +4,7 @@ import pytest
 
 from builders import one_repo_plan, write_tables
 from gated_progress.operators import commands as C
+from gated_progress.operators import plan
 from gated_progress.plans import catalog, commands, history, models, snapshot
 from helpers import data_dir
 
@@ -66,3 +67,9 @@ def test_replay_shuffles_commands_once_and_links_only_if_needed(spark, small, re
 
 def test_link_scores_come_from_stored_features(spark):
     assert "body#" not in planned(models.link_spam_detector(spark, data_dir("sf0.001")))
+
+
+def test_titles_are_shuffled_once(spark, small):
+    tasks = plan.first_tasks(commands.CommandReplay(spark, small).tables.plan_tasks)
+    shuffled = next(line for line in planned(tasks).splitlines() if "partial_min" in line)
+    assert shuffled.split("partial_min")[1].split("functions")[0].count(", title#") == 1
