@@ -42,12 +42,14 @@ def dedupe_commands(log: DataFrame) -> DataFrame:
 def split_log(log: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:
     """(old, rest): each owner's rows before their first one, by seq, whose ts is at or after ``cutoff``, and the others.
 
-    An owner without such a row is old as a whole.
+    An owner without such a row is old as a whole. Rows dated from ``cutoff`` on are
+    never old, so only the earlier ones are joined with their owner's first such row.
     """
     first = log.filter(F.col("ts") >= cutoff).groupBy("owner_id").agg(F.min("seq").alias("_first"))
-    marked = log.join(first, "owner_id", "left")
+    recent = F.coalesce((F.col("ts") >= cutoff) & F.col("owner_id").isNotNull() & F.col("seq").isNotNull(), F.lit(False))
+    marked = log.filter(~recent).join(first, "owner_id", "left")
     old = F.col("_first").isNull() | (F.col("seq") < F.col("_first"))
-    return marked.filter(old).select(log.columns), marked.filter(~old).select(log.columns)
+    return marked.filter(old).select(log.columns), log.filter(recent).unionByName(marked.filter(~old).select(log.columns))
 
 
 def parse_commands(log: DataFrame) -> DataFrame:

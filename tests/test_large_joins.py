@@ -1,6 +1,7 @@
 """Plans of joins whose tables are far larger than their files, and of jobs that read a long log."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import one_repo_plan, write_tables
 from gated_progress.operators import commands as C
@@ -73,3 +74,10 @@ def test_titles_are_shuffled_once(spark, small):
     tasks = plan.first_tasks(commands.CommandReplay(spark, small).tables.plan_tasks)
     shuffled = next(line for line in planned(tasks).splitlines() if "partial_min" in line)
     assert shuffled.split("partial_min")[1].split("functions")[0].count(", title#") == 1
+
+
+def test_only_commands_before_the_cutoff_are_joined_when_a_log_is_split(spark):
+    log = spark.sql("SELECT id % 2 AS owner_id, id AS seq, timestamp_ntz '2026-01-01' + make_dt_interval(id) AS ts FROM range(100)")
+    old, rest = C.split_log(log, F.lit("2026-03-02").cast("timestamp_ntz"))
+    assert [old.count(), rest.count()] == [60, 40]
+    assert "Union" in rest._jdf.queryExecution().optimizedPlan().toString()
