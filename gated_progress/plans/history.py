@@ -1,4 +1,4 @@
-"""Jobs that follow owners through time: each replays the command log once and stores the replay."""
+"""Jobs that follow owners through time: each replays the command log once and stores the replay and the counted tasks."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from gated_progress.operators import history, plan
 from gated_progress.plans.commands import CommandReplay
+from gated_progress.session import work_location
+from gated_progress.sources.tables import sorted_join, write_table
 
 
 def _with_status(spark: SparkSession, location: str) -> tuple[CommandReplay, DataFrame]:
-    """The stored replay, and the counted tasks as they were before the log."""
+    """The stored replay, and the counted tasks as they were before the log, stored too as they are read several times."""
     replay = CommandReplay(spark, location, links=False).stored()
     t = replay.tables
-    return replay, plan.task_status(t.plan_stages, t.plan_repositories, t.plan_tasks, t.task_progress)
+    status = plan.task_status(t.plan_stages, t.plan_repositories, t.plan_tasks, t.task_progress)
+    status = status.select("owner_id", "stage_id", "stage_order", "repo_id", "task_id", "completed")
+    return replay, sorted_join(spark.read.parquet(write_table(status, work_location(spark, "history"), "counted_tasks")))
 
 
 def owner_progress_timeline(spark: SparkSession, location: str) -> DataFrame:

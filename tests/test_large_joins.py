@@ -81,3 +81,9 @@ def test_only_commands_before_the_cutoff_are_joined_when_a_log_is_split(spark):
     old, rest = C.split_log(log, F.lit("2026-03-02").cast("timestamp_ntz"))
     assert [old.count(), rest.count()] == [60, 40]
     assert "Union" in rest._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [history.stage_reach_times, history.owner_progress_timeline])
+def test_histories_read_stored_tasks(spark, small, job):
+    names = {path.split("/")[-2] for path in job(spark, small).inputFiles()}
+    assert names == {"replay.parquet", "counted_tasks.parquet"}
