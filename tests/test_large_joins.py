@@ -46,7 +46,7 @@ def replays(monkeypatch):
         (history.stage_reach_times, False),
         (history.owner_retention_cohorts, False),
         (models.owner_period_panel, False),
-        (models.task_duration_model, True),
+        (models.task_duration_model, False),
         (commands.owner_activity_daily, False),
         (commands.stalled_owners, True),
         (commands.progress_change_feed, True),
@@ -87,3 +87,7 @@ def test_only_commands_before_the_cutoff_are_joined_when_a_log_is_split(spark):
 def test_histories_read_stored_tasks(spark, small, job):
     names = {path.split("/")[-2] for path in job(spark, small).inputFiles()}
     assert names == {"replay.parquet", "counted_tasks.parquet"}
+
+
+def test_durations_are_joined_without_broadcasts(spark, small):
+    assert "Broadcast" not in planned(models.completion_durations(commands.CommandReplay(spark, small).stored()))
