@@ -283,7 +283,7 @@ def stalled_owners(spark: SparkSession, location: str, as_of: str = "2026-10-01
     """Owners with unfinished plans and no accepted command in the ``days`` before ``as_of``."""
     from gated_progress.plans.snapshot import PlanSnapshot
 
-    rp = CommandReplay(spark, location, cutoff=as_of)
+    rp = CommandReplay(spark, location, cutoff=as_of, links=False)
     after = rp.next_progress
     t = rp.tables
     status = plan.task_status(t.plan_stages, t.plan_repositories, t.plan_tasks, after)

@@ -48,7 +48,7 @@ def replays(monkeypatch):
         (models.owner_period_panel, False),
         (models.task_duration_model, False),
         (commands.owner_activity_daily, False),
-        (commands.stalled_owners, True),
+        (commands.stalled_owners, False),
         (commands.progress_change_feed, True),
         (commands.rejection_hotspots, False),
         (history.owner_progress_timeline, False),
